@@ -23,18 +23,28 @@ RIGHT_FIRST = {"R": 0, "L": 1}
 HISTORY_COLUMNS = ["seq", "side", "partition", "offset", "key", "fk", "value"]
 
 
-def arrived_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset), with its `arrival_time`.
+def distinct_positions(records: DataFrame) -> DataFrame:
+    """One row per (topic, partition, offset), partitioned by (topic, partition, block).
 
-    Copies of a position are dropped inside the same partitioned scan that
-    computes the running maximum, so the records shuffle once. Adds the
-    block column used by the scan; `drop_scan_columns` removes it.
+    Copies of a position sit next to each other once a block is sorted by
+    offset, so dropping them takes the same shuffle that later ordered scans
+    of the partition reuse. Keeps the block column (see `drop_scan_columns`).
     """
     rows = block_rows(records.sparkSession)
     d = with_block(records, "offset", rows)
     within = Window.partitionBy("topic", "partition", BLOCK).orderBy("offset")
     d = d.withColumn("_copy", F.lag("offset").over(within) == F.col("offset"))
-    d = d.filter(F.col("_copy").isNull() | ~F.col("_copy")).drop("_copy")
+    return d.filter(F.col("_copy").isNull() | ~F.col("_copy")).drop("_copy")
+
+
+def arrived_records(records: DataFrame) -> DataFrame:
+    """One row per (topic, partition, offset), with its `arrival_time`.
+
+    Copies are dropped inside the same partitioned scan that computes the
+    running maximum, so the records shuffle once.
+    """
+    rows = block_rows(records.sparkSession)
+    d = distinct_positions(records)
     return running_aggregates(d, ["topic", "partition"], "offset", {"arrival_time": ("max", "timestamp")}, rows)
 
 
@@ -52,7 +62,7 @@ def decoded_records(records: DataFrame, left_topic: str = FLEET.left) -> DataFra
     )
 
 
-def _updates(decoded: DataFrame, topics: FleetTopics) -> DataFrame:
+def join_updates(decoded: DataFrame, topics: FleetTopics) -> DataFrame:
     side = F.when(F.col("topic") == topics.right, F.lit("R")).otherwise(F.lit("L"))
     fk = F.when(F.col("topic") == topics.right, F.col("key_text")).otherwise(foreign_key("key_text"))
     return decoded.filter(F.col("error").isNull()).select(
@@ -73,7 +83,7 @@ def valid_updates(records: DataFrame, topics: FleetTopics = FLEET) -> DataFrame:
     is the max by this struct, which needs no global numbering.
     """
     scoped = records.filter(F.col("topic").isin(topics.left, topics.right))
-    updates = _updates(decoded_records(drop_scan_columns(arrived_records(scoped)), topics.left), topics)
+    updates = join_updates(decoded_records(drop_scan_columns(arrived_records(scoped)), topics.left), topics)
     side_rank = F.when(F.col("side") == "R", F.lit(RIGHT_FIRST["R"])).otherwise(F.lit(RIGHT_FIRST["L"]))
     return updates.withColumn("order_key", F.struct("arrival_time", side_rank.alias("side_rank"), "partition", "offset"))
 

@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tandem.session import shuffle_partitions
+from tandem.session import require_checkpoint_dir, shuffle_partitions
 
 BLOCK = "_block"
 
@@ -125,6 +125,7 @@ def dense_position(df: DataFrame, order: Sequence[str], out: str, partitions: in
     a lost executor re-reads the checkpoint instead of re-deriving partitions.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
+    require_checkpoint_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

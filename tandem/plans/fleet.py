@@ -14,11 +14,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.config import FLEET, FleetTopics
+from tandem.config import FLEET, JOIN_GROUP, PRIMARY_CLUSTER, FleetTopics
 from tandem.functions.codec import foreign_key
 from tandem.operators import fkjoin as J
 from tandem.operators import history as H
+from tandem.operators import lookups as L
+from tandem.operators import offsets as O
+from tandem.operators import records as R
+from tandem.operators import totals as S
+from tandem.sources.tables import read_checkpoints, read_commits, read_lookups
 from tandem.sources.topics import read_records
+from tandem.sources.topics import topic_scan as topic_scan_records
 
 # Cut time of the as-of snapshot, restart and bootstrap jobs: 2026-03-05 00:00 UTC.
 CUT_TIME = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
@@ -135,3 +141,162 @@ def compose_key(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -
 
 def approx_fanout_per_fk(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
     return J.approx_fanout_per_fk(_left_keys(spark, folder, topics))
+
+
+# ------------------------------------------------------------------ records
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_records(spark, table_path(folder, "topic_records"))
+
+
+def topic_scan(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    """The three fleet topics' records with the wire schema, each position once."""
+    return topic_scan_records(_records(spark, folder), [topics.left, topics.right, topics.counter])
+
+
+def record_decode(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    return R.record_decode(_records(spark, folder), topics.left)
+
+
+def bad_records(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    return R.bad_records(_records(spark, folder), topics.left)
+
+
+def bad_record_counts(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    return R.bad_record_counts(_records(spark, folder), topics.left)
+
+
+def record_encode_text(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    return R.encode_text_records(fk_join_changelog(spark, folder, topics))
+
+
+def record_encode_int(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    return R.encode_int_records(keyed_total(spark, folder, topics))
+
+
+def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    return R.late_records(H.drop_scan_columns(H.arrived_records(_records(spark, folder))))
+
+
+def retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return R.retry_duplicates(_records(spark, folder))
+
+
+def hot_keys_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return R.hot_keys(_records(spark, folder), k)
+
+
+def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return R.approx_distinct_keys(_records(spark, folder))
+
+
+def partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    return R.partition_offsets(_records(spark, folder))
+
+
+def topic_resume(
+    spark: SparkSession,
+    folder: str,
+    topics: FleetTopics = FLEET,
+    group_id: str = JOIN_GROUP,
+    reset: str = "latest",
+) -> DataFrame:
+    """Records of the join's topics that the group still has to read from its committed positions."""
+    positions = O.committed_positions(read_commits(spark, table_path(folder, "committed_offsets")))
+    positions = positions.filter(F.col("group_id") == group_id)
+    return R.resume_records(_records(spark, folder), positions, [topics.left, topics.right], reset)
+
+
+# ------------------------------------------------------------------ totals
+
+
+def counters(spark: SparkSession, folder: str, topics: FleetTopics = FLEET, ordered: bool = True) -> DataFrame:
+    recs = read_records(spark, table_path(folder, "topic_records"), [topics.counter])
+    return S.counter_records(recs, topics.counter, ordered)
+
+
+def running_sum(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    return S.running_sum(counters(spark, folder, topics)).drop("exact_total")
+
+
+def keyed_total(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    return S.keyed_total(counters(spark, folder, topics, ordered=False))
+
+
+def keyed_total_exact(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    return S.keyed_total(counters(spark, folder, topics, ordered=False), exact=True)
+
+
+# ------------------------------------------------------------------ offsets
+
+
+def _commits(spark: SparkSession, folder: str) -> DataFrame:
+    return read_commits(spark, table_path(folder, "committed_offsets"))
+
+
+def _checkpoints(spark: SparkSession, folder: str) -> DataFrame:
+    return read_checkpoints(spark, table_path(folder, "mirror_checkpoints"))
+
+
+def committed_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return O.committed_positions(_commits(spark, folder))
+
+
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return O.consumer_lag(committed_positions(spark, folder), partition_offsets(spark, folder))
+
+
+def commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    return O.commit_regressions(_commits(spark, folder))
+
+
+def translate_offsets(
+    spark: SparkSession, folder: str, source_cluster: str = PRIMARY_CLUSTER, group_id: str = JOIN_GROUP
+) -> DataFrame:
+    return O.translate_offsets(_checkpoints(spark, folder), source_cluster, group_id)
+
+
+def translate_offsets_all_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return O.translated_offsets(_checkpoints(spark, folder))
+
+
+def min_offset_per_topic(
+    spark: SparkSession, folder: str, source_cluster: str = PRIMARY_CLUSTER, group_id: str = JOIN_GROUP
+) -> DataFrame:
+    return O.min_offset_per_topic(translate_offsets(spark, folder, source_cluster, group_id))
+
+
+def replay_cost_of_topic_min(
+    spark: SparkSession, folder: str, source_cluster: str = PRIMARY_CLUSTER, group_id: str = JOIN_GROUP
+) -> DataFrame:
+    return O.replay_cost(translate_offsets(spark, folder, source_cluster, group_id))
+
+
+def checkpoint_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    return O.checkpoint_regressions(_checkpoints(spark, folder))
+
+
+def failover_exposure(
+    spark: SparkSession, folder: str, group_id: str = JOIN_GROUP, source_cluster: str = PRIMARY_CLUSTER
+) -> DataFrame:
+    return O.failover_exposure(_commits(spark, folder), _checkpoints(spark, folder), group_id, source_cluster)
+
+
+# ------------------------------------------------------------------ lookups
+
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_lookups(spark, table_path(folder, "lookup_requests"))
+
+
+def lookup_one_key(spark: SparkSession, folder: str, key: str = "veh-00000042:dp-0000001") -> DataFrame:
+    return L.lookup_one_key(result_view(spark, folder), key)
+
+
+def lookup_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return L.lookup_hit_rate(_requests(spark, folder), result_view(spark, folder))
+
+
+def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
+    return L.lookup_misses(_requests(spark, folder), result_view(spark, folder))

@@ -52,6 +52,12 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> None:
         spark.sparkContext.setCheckpointDir(default)
 
 
+def require_checkpoint_dir(spark: SparkSession) -> None:
+    """Make DataFrame.checkpoint() write under spark.checkpoint.dir."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast `df` only when it is proven to hold at most `max_rows` rows.
 
