@@ -93,9 +93,10 @@ def result_view(snapshot: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- changelog
 
 
-def join_scan(history: DataFrame) -> DataFrame:
+def join_scan(history: DataFrame, with_last_right: bool = True) -> DataFrame:
     """History rows with, per fk and up to each row: `rc`, the number of right
-    records, and `last_right`, the latest right record as struct(seq, value)."""
+    records, and (unless with_last_right is False) `last_right`, the latest
+    right record as struct(seq, value)."""
     flagged = history.select(
         "seq",
         "side",
@@ -107,13 +108,10 @@ def join_scan(history: DataFrame) -> DataFrame:
         (F.col("side") == "R").cast("bigint").alias("_is_right"),
         F.when(F.col("side") == "R", F.struct("seq", "value")).alias("_right"),
     )
-    scanned = running_aggregates(
-        flagged,
-        ["fk"],
-        "seq",
-        {"rc": ("sum", "_is_right"), "last_right": ("max", "_right")},
-        block_rows(history.sparkSession),
-    )
+    aggs = {"rc": ("sum", "_is_right")}
+    if with_last_right:
+        aggs["last_right"] = ("max", "_right")
+    scanned = running_aggregates(flagged, ["fk"], "seq", aggs, block_rows(history.sparkSession))
     return scanned.drop("_is_right", "_right", BLOCK)
 
 
@@ -132,46 +130,71 @@ def left_lookup(scanned: DataFrame) -> DataFrame:
 
 
 def _left_spans(scanned: DataFrame) -> DataFrame:
-    """Per left version: right versions lo+1 .. hi it is joined with by fan-out."""
+    """Per left version: `lo`, the right versions before it, and `hi`, the right
+    versions before its successor (or the fk's last version). Version lo is the
+    version its own arrival looks up; versions lo+1 .. hi fan out to it."""
     rows = block_rows(scanned.sparkSession)
     left = scanned.filter(F.col("side") == "L").select(
-        "key", "fk", "value", "seq", F.col("rc").alias("lo"), F.col("rc").alias("rc_next")
+        "key", "fk", "value", "seq", "partition", "offset", F.col("rc").alias("lo"), F.col("rc").alias("rc_next")
     )
-    nxt = neighbour(left, ["key"], "seq", ["rc_next"], "_next", rows, "next").drop(BLOCK)
-    inner = nxt.filter(F.col("_next").isNotNull()).select("key", "fk", "value", "lo", F.col("_next.rc_next").alias("hi"))
+    nxt = neighbour(left, ["key"], "seq", ["rc_next"], "_next", rows, "next").drop(BLOCK, "rc_next")
+    inner = nxt.filter(F.col("_next").isNotNull()).withColumn("hi", F.col("_next.rc_next")).drop("_next")
     totals = scanned.filter(F.col("side") == "R").groupBy("fk").agg(F.count(F.lit(1)).alias("hi"))
-    last = nxt.filter(F.col("_next").isNull()).select("key", "fk", "value", "lo").join(totals, on="fk", how="inner")
-    return inner.unionByName(last.select("key", "fk", "value", "lo", "hi")).filter(F.col("hi") > F.col("lo"))
+    last = nxt.filter(F.col("_next").isNull()).drop("_next").join(totals, on="fk", how="inner")
+    return inner.unionByName(last)
 
 
-def right_fanout(scanned: DataFrame) -> DataFrame:
-    """Each right update joined to every left key held under its fk, at the key's latest value."""
+def _emissions(scanned: DataFrame, lookups: bool = True, fanouts: bool = True) -> DataFrame:
+    """Changelog rows: every (left version, right version) pair the join emits.
+
+    A left version pairs with right versions max(lo, 1) .. hi; the pair is a
+    lookup (triggered by the left record) when the version is lo, and a
+    fan-out (triggered by the right record) otherwise. Ranges are exploded in
+    chunks of FANOUT_CHUNK, then one equi-join on (fk, version) brings the
+    right record.
+    """
     spans = _left_spans(scanned)
-    starts = spans.withColumn("_start", F.explode(F.sequence(F.col("lo") + 1, F.col("hi"), F.lit(FANOUT_CHUNK).cast("bigint"))))
+    first = F.greatest(F.col("lo"), F.lit(1)) if lookups else F.col("lo") + 1
+    last = F.col("hi") if fanouts else F.col("lo")
+    spans = spans.withColumn("_first", first).withColumn("_last", last).filter(F.col("_last") >= F.col("_first"))
+    chunk = F.lit(FANOUT_CHUNK).cast("bigint")
+    starts = spans.withColumn("_start", F.explode(F.sequence(F.col("_first"), F.col("_last"), chunk)))
     versions = starts.withColumn(
-        "version",
-        F.explode(F.sequence(F.col("_start"), F.least(F.col("_start") + (FANOUT_CHUNK - 1), F.col("hi")))),
+        "version", F.explode(F.sequence(F.col("_start"), F.least(F.col("_start") + (FANOUT_CHUNK - 1), F.col("_last"))))
     )
     rights = scanned.filter(F.col("side") == "R").select(
         "fk",
         F.col("rc").alias("version"),
-        F.col("partition").alias("trigger_partition"),
-        F.col("offset").alias("trigger_offset"),
-        "seq",
+        F.col("partition").alias("_r_partition"),
+        F.col("offset").alias("_r_offset"),
+        F.col("seq").alias("_r_seq"),
         F.col("value").alias("right_value"),
     )
-    joined = versions.select("key", "fk", "version", F.col("value").alias("left_value")).join(
-        rights, on=["fk", "version"], how="inner"
+    joined = versions.select(
+        "key", "fk", "version", "lo", "seq", "partition", "offset", F.col("value").alias("left_value")
+    ).join(rights, on=["fk", "version"], how="inner")
+    is_lookup = F.col("version") == F.col("lo")
+    out = joined.select(
+        F.when(is_lookup, F.lit("L")).otherwise(F.lit("R")).alias("trigger_side"),
+        F.when(is_lookup, F.col("partition")).otherwise(F.col("_r_partition")).alias("trigger_partition"),
+        F.when(is_lookup, F.col("offset")).otherwise(F.col("_r_offset")).alias("trigger_offset"),
+        F.when(is_lookup, F.col("seq")).otherwise(F.col("_r_seq")).alias("seq"),
+        "key",
+        "fk",
+        "left_value",
+        "right_value",
     )
-    return _with_result(joined).select(*LOOKUP_COLUMNS)
+    return _with_result(out).select(*CHANGELOG_COLUMNS)
+
+
+def right_fanout(scanned: DataFrame) -> DataFrame:
+    """Each right update joined to every left key held under its fk, at the key's latest value."""
+    return _emissions(scanned, lookups=False).select(*LOOKUP_COLUMNS)
 
 
 def fk_join_changelog(history: DataFrame) -> DataFrame:
     """Every row the continuous join emits over the history, with its trigger."""
-    scanned = join_scan(history)
-    lookups = left_lookup(scanned).withColumn("trigger_side", F.lit("L"))
-    fanouts = right_fanout(scanned).withColumn("trigger_side", F.lit("R"))
-    return lookups.unionByName(fanouts).select(*CHANGELOG_COLUMNS)
+    return _emissions(join_scan(history, with_last_right=False))
 
 
 # ---------------------------------------------------------------- audits
