@@ -123,7 +123,24 @@ __all__ = [
     "failover_exposure",
     "min_offset_per_topic",
     "replay_cost",
+    "starting_offsets",
     "translate_offsets",
     "translated_offsets",
     "with_topic_minimum",
 ]
+
+
+def starting_offsets(translated: DataFrame, max_partitions: int = 100_000) -> dict[str, dict[str, int]]:
+    """Translated offsets as Kafka's per-partition `startingOffsets` map.
+
+    The map has one entry per topic partition, so collecting it is bounded
+    by the partition count (checked against `max_partitions`). Serialise it
+    with json.dumps for the `startingOffsets` option of the mirror's reader.
+    """
+    rows = translated.select("topic", "partition", "resume_offset").limit(max_partitions + 1).collect()
+    if len(rows) > max_partitions:
+        raise ValueError(f"more than {max_partitions} topic partitions to resume")
+    offsets: dict[str, dict[str, int]] = {}
+    for r in rows:
+        offsets.setdefault(r.topic, {})[str(r.partition)] = int(r.resume_offset)
+    return offsets

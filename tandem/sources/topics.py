@@ -7,6 +7,7 @@ never inferred.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,3 +80,26 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def topic_scan(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     """The wire records of `topics`, each record once, columns unchanged."""
     return distinct_records(records.filter(F.col("topic").isin(list(topics)))).select(*WIRE_COLUMNS)
+
+
+def read_mirror_stream(
+    spark: SparkSession,
+    starting: dict[str, dict[str, int]],
+    options: dict[str, str],
+) -> DataFrame:
+    """Consume the mirrored topics on the standby cluster from translated offsets.
+
+    `starting` comes from tandem.operators.offsets.starting_offsets; options
+    name the standby cluster (kafka.bootstrap.servers and so on). Kafka's
+    reader expects every partition of the subscribed topics in the map: add
+    -1 (latest, as the join's consumer group starts) for partitions that
+    have no checkpoint.
+    """
+    return (
+        spark.readStream.format("kafka")
+        .options(**options)
+        .option("subscribe", ",".join(sorted(starting)))
+        .option("startingOffsets", json.dumps(starting))
+        .load()
+        .select(*WIRE_COLUMNS)
+    )
