@@ -18,7 +18,7 @@ tandem.operators.scan), so a hot fk or hot key is split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tandem.functions.codec import compose_left_key, key_id, result_text
@@ -205,30 +205,28 @@ def first_seen(history: DataFrame) -> DataFrame:
     first = (
         history.filter(F.col("side") == "L")
         .groupBy("key")
-        .agg(F.min(F.struct("seq", "partition", "offset")).alias("_first"))
+        .agg(F.min(F.struct("seq", "partition", "offset", "fk", "arrival_time")).alias("_first"))
     )
     return first.select(
         "key",
         F.col("_first.seq").alias("first_seq"),
         F.col("_first.partition").alias("first_partition"),
         F.col("_first.offset").alias("first_offset"),
+        F.col("_first.fk").alias("fk"),
+        F.col("_first.arrival_time").alias("first_arrival"),
     )
 
 
-def fk_fanout_stats(history: DataFrame) -> DataFrame:
-    """Per fk: left keys held, right updates, rows emitted and the largest single fan-out.
-
-    A right record emits one row per left key first seen before it, so one
-    ordered scan per fk over the history plus each key's first arrival gives
-    every count without building the changelog.
-    """
-    firsts = first_seen(history).join(
-        history.filter(F.col("side") == "L").select("key", "fk").dropDuplicates(["key"]), on="key"
-    )
+def _emission_scan(history: DataFrame) -> DataFrame:
+    """History rows with `rc` (right records so far) and `keys_before` (left keys
+    first seen so far) per fk. A left row emits one row when rc >= 1; a right
+    row emits keys_before rows. Counting needs no changelog."""
+    firsts = first_seen(history)
     events = history.select(
         "fk",
         "seq",
         "side",
+        "arrival_time",
         (F.col("side") == "R").cast("bigint").alias("_is_right"),
         F.lit(0).cast("bigint").alias("_is_first"),
     ).unionByName(
@@ -236,6 +234,7 @@ def fk_fanout_stats(history: DataFrame) -> DataFrame:
             "fk",
             F.col("first_seq").alias("seq"),
             F.lit("F").alias("side"),
+            F.col("first_arrival").alias("arrival_time"),
             F.lit(0).cast("bigint").alias("_is_right"),
             F.lit(1).cast("bigint").alias("_is_first"),
         )
@@ -247,19 +246,58 @@ def fk_fanout_stats(history: DataFrame) -> DataFrame:
         {"rc": ("sum", "_is_right"), "keys_before": ("sum", "_is_first")},
         block_rows(history.sparkSession),
     )
-    is_l, is_r = F.col("side") == "L", F.col("side") == "R"
-    fanout = F.when(is_r, F.col("keys_before"))
+    emitted = (
+        F.when((F.col("side") == "L") & (F.col("rc") >= 1), F.lit(1).cast("bigint"))
+        .when(F.col("side") == "R", F.col("keys_before"))
+        .otherwise(F.lit(0).cast("bigint"))
+    )
+    return scanned.withColumn("emitted", emitted)
+
+
+def fk_fanout_stats(history: DataFrame) -> DataFrame:
+    """Per fk: left keys held, right updates, rows emitted and the largest single fan-out.
+
+    A right record emits one row per left key first seen before it, so one
+    ordered scan per fk over the history plus each key's first arrival gives
+    every count without building the changelog.
+    """
+    scanned = _emission_scan(history)
+    fanout = F.when(F.col("side") == "R", F.col("keys_before"))
     return scanned.groupBy("fk").agg(
         F.sum("_is_first").alias("left_keys"),
         F.sum("_is_right").alias("right_updates"),
-        (
-            F.sum(F.when(is_l & (F.col("rc") >= 1), F.lit(1)).otherwise(F.lit(0))).cast("bigint")
-            + F.coalesce(F.sum(fanout), F.lit(0)).cast("bigint")
-        ).alias("emitted"),
+        F.sum("emitted").alias("emitted"),
         F.coalesce(F.max(fanout), F.lit(0)).cast("bigint").alias("max_fanout"),
     )
 
 
+def emissions_per_hour(history: DataFrame) -> DataFrame:
+    """Joined rows the join emits per UTC hour of the triggering record's arrival, by trigger side.
+
+    records: triggering records that emitted at least one row; emitted: the
+    rows. Sizes the output topic and its consumers; computed from counts, so
+    the cost does not grow with the fan-out.
+    """
+    scanned = _emission_scan(history).filter(F.col("side").isin("L", "R") & (F.col("emitted") > 0))
+    hour = F.expr("timestamp_micros(unix_micros(arrival_time) DIV 3600000000 * 3600000000)")
+    return scanned.groupBy(hour.alias("hour"), F.col("side").alias("trigger_side")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("emitted").alias("emitted")
+    )
+
+
+def left_state_growth(history: DataFrame) -> DataFrame:
+    """Per UTC day: left keys first seen that day and left keys held by the end of it.
+
+    Nothing is ever deleted from the join's left state, so the keys held grow
+    by each day's new keys; the per-day table is one row per day.
+    """
+    days = first_seen(history).groupBy(
+        F.expr("date_from_unix_date(CAST(unix_micros(first_arrival) DIV 86400000000 AS INT))").alias("day")
+    ).agg(F.count(F.lit(1)).alias("new_keys"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("held_keys", F.sum("new_keys").over(so_far))
+
+
 def multi_fk_ids(updates: DataFrame) -> DataFrame:
     """Ids (first key field) whose left keys carry two or more fks; each stays a live join row."""
     per_fk = (

@@ -109,7 +109,15 @@ def right_versions(spark: SparkSession, folder: str, topics: FleetTopics = FLEET
 
 
 def first_seen(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
-    return J.first_seen(history(spark, folder, topics))
+    return J.first_seen(history(spark, folder, topics)).select("key", "first_seq", "first_partition", "first_offset")
+
+
+def emissions_per_hour(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    return J.emissions_per_hour(history(spark, folder, topics))
+
+
+def left_state_growth(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    return J.left_state_growth(history(spark, folder, topics))
 
 
 def fk_fanout_stats(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
