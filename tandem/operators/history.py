@@ -62,6 +62,19 @@ def decoded_records(records: DataFrame, left_topic: str = FLEET.left) -> DataFra
     )
 
 
+def fail_on_bad_records(decoded: DataFrame) -> DataFrame:
+    """Stop the job at the first undecodable record, naming its position and reason.
+
+    This is the fail-fast alternative to skipping (and quarantining) bad
+    records; use it where a bad record means a broken producer.
+    """
+    message = F.concat_ws(
+        " ", F.lit("undecodable record"), F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"), F.col("error")
+    )
+    checked = decoded.withColumn("_ok", F.when(F.col("error").isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
+    return checked.filter(F.col("_ok")).drop("_ok")
+
+
 def join_updates(decoded: DataFrame, topics: FleetTopics) -> DataFrame:
     side = F.when(F.col("topic") == topics.right, F.lit("R")).otherwise(F.lit("L"))
     fk = F.when(F.col("topic") == topics.right, F.col("key_text")).otherwise(foreign_key("key_text"))
@@ -76,25 +89,29 @@ def join_updates(decoded: DataFrame, topics: FleetTopics) -> DataFrame:
     )
 
 
-def valid_updates(records: DataFrame, topics: FleetTopics = FLEET) -> DataFrame:
+def valid_updates(records: DataFrame, topics: FleetTopics = FLEET, strict: bool = False) -> DataFrame:
     """Valid left and right records with side, key, fk, value and arrival_time.
 
     Also `order_key`, a struct that sorts in history order; "latest" per key
-    is the max by this struct, which needs no global numbering.
+    is the max by this struct, which needs no global numbering. Bad records
+    are skipped, or with strict=True stop the job.
     """
     scoped = records.filter(F.col("topic").isin(topics.left, topics.right))
-    updates = join_updates(decoded_records(drop_scan_columns(arrived_records(scoped)), topics.left), topics)
+    decoded = decoded_records(drop_scan_columns(arrived_records(scoped)), topics.left)
+    if strict:
+        decoded = fail_on_bad_records(decoded)
+    updates = join_updates(decoded, topics)
     side_rank = F.when(F.col("side") == "R", F.lit(RIGHT_FIRST["R"])).otherwise(F.lit(RIGHT_FIRST["L"]))
     return updates.withColumn("order_key", F.struct("arrival_time", side_rank.alias("side_rank"), "partition", "offset"))
 
 
-def update_history(records: DataFrame, topics: FleetTopics = FLEET) -> DataFrame:
+def update_history(records: DataFrame, topics: FleetTopics = FLEET, strict: bool = False) -> DataFrame:
     """The merged, ordered history of valid left and right updates.
 
     seq is a record's 1-based position among valid records in history order.
     Columns: seq, side, partition, offset, key, fk, value, arrival_time.
     """
-    updates = valid_updates(records, topics)
+    updates = valid_updates(records, topics, strict)
     numbered = dense_position(updates, ["order_key"], "seq")
     return numbered.select(*HISTORY_COLUMNS, "arrival_time")
 
