@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tandem.config import FLEET, FleetTopics
 from tandem.functions.codec import decode_error, foreign_key, int32_from_bytes, utf8_text
 from tandem.operators.scan import BLOCK, dense_position, neighbour, running_aggregates, with_block
-from tandem.session import block_rows
+from tandem.session import block_rows, partition_block_rows
 
 # Position of a side in history order at equal arrival times: right first.
 RIGHT_FIRST = {"R": 0, "L": 1}
@@ -30,7 +30,7 @@ def distinct_positions(records: DataFrame) -> DataFrame:
     offset, so dropping them takes the same shuffle that later ordered scans
     of the partition reuse. Keeps the block column (see `drop_scan_columns`).
     """
-    rows = block_rows(records.sparkSession)
+    rows = partition_block_rows(records.sparkSession)
     d = with_block(records, "offset", rows)
     within = Window.partitionBy("topic", "partition", BLOCK).orderBy("offset")
     d = d.withColumn("_copy", F.lag("offset").over(within) == F.col("offset"))
@@ -43,7 +43,7 @@ def arrived_records(records: DataFrame) -> DataFrame:
     Copies are dropped inside the same partitioned scan that computes the
     running maximum, so the records shuffle once.
     """
-    rows = block_rows(records.sparkSession)
+    rows = partition_block_rows(records.sparkSession)
     d = distinct_positions(records)
     return running_aggregates(d, ["topic", "partition"], "offset", {"arrival_time": ("max", "timestamp")}, rows)
 

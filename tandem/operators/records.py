@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tandem.functions.codec import int32_to_bytes, utf8_bytes
 from tandem.operators.history import decoded_records, distinct_positions, drop_scan_columns
 from tandem.operators.scan import neighbour
-from tandem.session import block_rows, bounded_broadcast
+from tandem.session import bounded_broadcast, partition_block_rows
 
 SINK_COLUMNS = ["key", "value", "topic"]
 
@@ -101,7 +101,7 @@ def late_records(arrived: DataFrame) -> DataFrame:
 
 def retry_duplicates(records: DataFrame) -> DataFrame:
     """Producer retries: records repeating key, value and timestamp of the record just before them."""
-    rows = block_rows(records.sparkSession)
+    rows = partition_block_rows(records.sparkSession)
     d = distinct_positions(records)
     prev = neighbour(d, ["topic", "partition"], "offset", ["offset", "key", "value", "timestamp"], "_prev", rows, "previous")
     same = (

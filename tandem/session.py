@@ -9,19 +9,30 @@ from pyspark.sql import functions as F
 
 # Rows per block of an ordered scan (see tandem.operators.scan). A block is the
 # unit one window task holds in memory for one key, so a hot key never lands in
-# a single task whole. Override per session with the conf key below.
+# a single task whole. Override per session with the conf keys below.
 DEFAULT_BLOCK_ROWS = 1 << 20
 BLOCK_ROWS_CONF = "tandem.scan.blockRows"
+# Scans along a topic partition have few groups (one per partition), so their
+# parallelism comes from blocks alone; they use smaller blocks.
+DEFAULT_PARTITION_BLOCK_ROWS = 1 << 16
+PARTITION_BLOCK_ROWS_CONF = "tandem.scan.partitionBlockRows"
 
 # Largest row count a table may have to be broadcast by `bounded_broadcast`.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def block_rows(spark: SparkSession) -> int:
+    """Block size of scans per key (fk, left key, counter key, consumer group)."""
     value = spark.conf.get(BLOCK_ROWS_CONF, None)
     return int(value) if value else DEFAULT_BLOCK_ROWS
 
 
+def partition_block_rows(spark: SparkSession) -> int:
+    """Block size of scans along a topic partition's offsets."""
+    value = spark.conf.get(PARTITION_BLOCK_ROWS_CONF, None) or spark.conf.get(BLOCK_ROWS_CONF, None)
+    return min(int(value), DEFAULT_PARTITION_BLOCK_ROWS) if value else DEFAULT_PARTITION_BLOCK_ROWS
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
