@@ -32,19 +32,25 @@ def counter_records(records: DataFrame, topic: str, ordered: bool = True) -> Dat
     return d.filter(F.col("error").isNull()).select(*cols)
 
 
-def running_sum(counters: DataFrame) -> DataFrame:
+def running_sum(counters: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """One row per counter record with its key's total so far, in arrival order.
 
     Order: arrival time, then partition, then offset. `total` wraps as a
-    32-bit integer; `exact_total` is the 64-bit sum.
+    32-bit integer; `exact_total` is the 64-bit sum. `carried` (key,
+    exact_total) holds totals of records summed before, by an earlier run.
     """
     rows = block_rows(counters.sparkSession)
     numbered = dense_position(counters, [F.struct("arrival_time", "partition", "offset")], "_pos")
     summed = running_aggregates(
         numbered, ["key"], "_pos", {"exact_total": ("sum", F.col("value").cast("bigint"))}, rows
-    )
-    return summed.select("partition", "offset", "key", "value", wrap_int32("exact_total").alias("total"), "exact_total").drop(
-        BLOCK
+    ).drop(BLOCK)
+    if carried is not None:
+        base = carried.select("key", F.col("exact_total").alias("_carried"))
+        summed = summed.join(base, on="key", how="left").withColumn(
+            "exact_total", F.col("exact_total") + F.coalesce(F.col("_carried"), F.lit(0))
+        )
+    return summed.select(
+        "partition", "offset", "key", "value", wrap_int32("exact_total").alias("total"), "exact_total", "arrival_time"
     )
 
 

@@ -225,7 +225,7 @@ def counters(spark: SparkSession, folder: str, topics: FleetTopics = FLEET, orde
 
 
 def running_sum(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
-    return S.running_sum(counters(spark, folder, topics)).drop("exact_total")
+    return S.running_sum(counters(spark, folder, topics)).drop("exact_total", "arrival_time")
 
 
 def keyed_total(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:

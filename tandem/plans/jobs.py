@@ -20,8 +20,10 @@ from tandem.operators import fkjoin as J
 from tandem.operators import history as H
 from tandem.operators import lookups as L
 from tandem.operators import offsets as O
+from tandem.operators import positions as P
 from tandem.operators import records as R
 from tandem.operators import totals as S
+from tandem.operators.scan import dense_position
 from tandem.plans import fleet
 from tandem.session import run_folder
 from tandem.sources.tables import read_checkpoints, read_lookups
@@ -46,20 +48,77 @@ def view_from_changelog(changelog: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ the join
 
 
-def fk_join_job(spark: SparkSession, folder: str, topics: FleetTopics = FLEET, out: str | None = None) -> DataFrame:
+def _join_seeds(spark: SparkSession, state: str) -> DataFrame:
+    """A stored join state as history rows that join with later records but emit nothing.
+
+    Right values enter at seq -1 and left values at seq 0, before every new
+    record (whose seq is at least 1); rows they trigger are dropped.
+    """
+    left = spark.read.parquet(f"{state}/left").select(
+        F.lit(0).cast("bigint").alias("seq"), F.lit("L").alias("side"), "key", "fk", "value"
+    )
+    right = spark.read.parquet(f"{state}/right").select(
+        F.lit(-1).cast("bigint").alias("seq"), F.lit("R").alias("side"), F.col("fk").alias("key"), "fk", "value"
+    )
+    seeds = left.unionByName(right)
+    return seeds.select(
+        "seq", "side", F.lit(-1).alias("partition"), F.lit(-1).cast("bigint").alias("offset"), "key", "fk", "value"
+    )
+
+
+def fk_join_job(
+    spark: SparkSession,
+    folder: str,
+    topics: FleetTopics = FLEET,
+    out: str | None = None,
+    resume_from: str | None = None,
+    before: dt.datetime | None = None,
+) -> DataFrame:
     """The foreign-key join over the recorded topics, with all of its outputs.
 
-    Writes under the job folder: `quarantine` (undecodable records of both
-    topics with the reason), `changelog` (every joined row), `records` (the
-    output topic's wire records, key and result as UTF-8) and `view` (the
-    latest result per key, the table lookups read). Returns the changelog.
+    Writes under the job folder: `quarantine` (undecodable records with the
+    reason), `changelog` (every joined row), `records` (the output topic's
+    wire records, key and result as UTF-8), `view` (the latest result per
+    key, the table lookups read) and `state` (left and right tables and the
+    source positions). Returns the changelog.
+
+    resume_from names an earlier run's folder: only records after its
+    positions are read, its state joins with them, and its view is carried
+    forward, so a run stopped at any point continues without losing or
+    repeating a row. before limits a run to records arriving before it.
     """
     base = _folder(spark, "fk-join", out)
     recs = read_records(spark, fleet.table_path(folder, "topic_records"), [topics.left, topics.right])
-    store(R.bad_records(recs, topics.left), f"{base}/quarantine")
-    changelog = store(J.fk_join_changelog(H.update_history(recs, topics)), f"{base}/changelog")
+    parts, seq_count, _ = P.read_positions(spark, f"{resume_from}/state/positions") if resume_from else (None, 0, 0)
+    arrived = P.unread_records(recs, parts)
+    if before is not None:
+        arrived = arrived.filter(F.col("arrival_time") < F.lit(before))
+    arrived = arrived.persist()
+    decoded = H.decoded_records(arrived, topics.left)
+    store(decoded.filter(F.col("error").isNotNull()).select("topic", "partition", "offset", "key", "value", "error"), f"{base}/quarantine")
+
+    updates = H.join_updates(decoded, topics)
+    rank = F.when(F.col("side") == "R", F.lit(H.RIGHT_FIRST["R"])).otherwise(F.lit(H.RIGHT_FIRST["L"]))
+    numbered = dense_position(updates, [F.struct("arrival_time", rank, "partition", "offset")], "_pos")
+    hist = store(numbered.withColumn("seq", F.col("_pos") + F.lit(seq_count)).select(*H.HISTORY_COLUMNS), f"{base}/history")
+    if resume_from:
+        hist = hist.unionByName(_join_seeds(spark, f"{resume_from}/state"))
+    changelog = store(J.fk_join_changelog(hist).filter(F.col("seq") > 0), f"{base}/changelog")
+
     R.write_records(R.sink_records(changelog, topics.output), f"{base}/records")
-    store(view_from_changelog(changelog), f"{base}/view")
+    view = view_from_changelog(changelog)
+    if resume_from:
+        previous = spark.read.parquet(f"{resume_from}/view")
+        view = previous.unionByName(view).groupBy("key").agg(
+            F.max_by("result", "last_seq").alias("result"), F.max("last_seq").alias("last_seq")
+        )
+    store(view, f"{base}/view")
+
+    store(J.left_table(hist, order="seq").select("key", "fk", "value"), f"{base}/state/left")
+    store(J.right_table(hist, order="seq").select("fk", "value"), f"{base}/state/right")
+    n_new = spark.read.parquet(f"{base}/history").count()
+    P.write_positions(spark, f"{base}/state/positions", arrived, parts, seq_count + n_new, 0)
+    arrived.unpersist()
     return changelog
 
 
@@ -82,23 +141,53 @@ def publish_table(spark: SparkSession, folder: str, topics: FleetTopics = FLEET,
 # ------------------------------------------------------------------ totals
 
 
-def running_sum_job(spark: SparkSession, folder: str, topics: FleetTopics = FLEET, out: str | None = None) -> DataFrame:
+def running_sum_job(
+    spark: SparkSession,
+    folder: str,
+    topics: FleetTopics = FLEET,
+    out: str | None = None,
+    resume_from: str | None = None,
+    before: dt.datetime | None = None,
+) -> DataFrame:
     """Keyed running totals of the counter topic, written as output records.
 
     Writes `skipped` (undecodable counter records, counted per reason),
-    `totals` (one row per record) and `records` (key as UTF-8, total as 4
-    bytes big-endian). Returns the per-record totals.
+    `totals` (one row per record), `records` (key as UTF-8, total as 4
+    bytes big-endian) and `state` (exact total per key and the source
+    positions). Returns the per-record totals. resume_from continues an
+    earlier run from its totals and positions; before limits a run to
+    records arriving before it.
     """
     base = _folder(spark, "running-sum", out)
     recs = read_records(spark, fleet.table_path(folder, "topic_records"), [topics.counter])
-    store(R.bad_record_counts(recs, topics.left), f"{base}/skipped")
-    totals = store(S.running_sum(S.counter_records(recs, topics.counter)), f"{base}/totals")
+    parts, _, pos_count = P.read_positions(spark, f"{resume_from}/state/positions") if resume_from else (None, 0, 0)
+    arrived = P.unread_records(recs, parts)
+    if before is not None:
+        arrived = arrived.filter(F.col("arrival_time") < F.lit(before))
+    arrived = arrived.persist()
+    decoded = H.decoded_records(arrived, topics.left)
+    store(
+        decoded.filter(F.col("error").isNotNull()).groupBy("topic", "error").agg(F.count(F.lit(1)).alias("records")),
+        f"{base}/skipped",
+    )
+    counters = decoded.filter(F.col("error").isNull()).select(
+        "partition", "offset", F.col("key_text").alias("key"), F.col("int_value").alias("value"), "arrival_time"
+    )
+    carried = spark.read.parquet(f"{resume_from}/state/totals") if resume_from else None
+    totals = store(S.running_sum(counters, carried), f"{base}/totals")
     out_records = totals.select(
         F.encode("key", "UTF-8").alias("key"),
         int32_to_bytes("total").alias("value"),
         F.lit(topics.counter + ".totals").alias("topic"),
     )
     out_records.write.mode("errorifexists").parquet(f"{base}/records")
+
+    latest = totals.groupBy("key").agg(F.max_by("exact_total", F.struct("arrival_time", "partition", "offset")).alias("exact_total"))
+    if carried is not None:
+        latest = latest.unionByName(carried.join(latest.select("key"), on="key", how="left_anti"))
+    store(latest, f"{base}/state/totals")
+    P.write_positions(spark, f"{base}/state/positions", arrived, parts, 0, pos_count + totals.count())
+    arrived.unpersist()
     return totals.select("partition", "offset", "key", "value", "total")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -62,3 +63,31 @@ def test_published_seed_reads_back_as_left_table(spark, data_dir):
     decoded = seed.select(F.col("key").cast("string").alias("key"), int32_from_bytes("value").alias("value"))
     expected = fleet.left_table(spark, folder).select("key", "value")
     assert sorted(decoded.collect()) == sorted(expected.collect())
+
+
+CUT = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_fk_join_job_resumes_without_loss_or_repeat(spark, data_dir, dataset):
+    folder = os.path.join(data_dir, dataset)
+    runs = tempfile.mkdtemp(prefix="job-resume-")
+    first = jobs.fk_join_job(spark, folder, out=f"{runs}/first", before=CUT)
+    second = jobs.fk_join_job(spark, folder, out=f"{runs}/second", resume_from=f"{runs}/first")
+    assert first.count() > 0 and second.count() > 0
+    con = duck_connection(folder)
+    assert_same_rows(first.unionByName(second), con, reference_sql("fk_join_changelog"))
+    view = spark.read.parquet(f"{runs}/second/view").select("key", "result")
+    assert_same_rows(view, con, reference_sql("result_view"))
+    nothing_new = jobs.fk_join_job(spark, folder, out=f"{runs}/third", resume_from=f"{runs}/second")
+    assert nothing_new.count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_running_sum_job_resumes_with_totals_intact(spark, data_dir, dataset):
+    folder = os.path.join(data_dir, dataset)
+    runs = tempfile.mkdtemp(prefix="sum-resume-")
+    first = jobs.running_sum_job(spark, folder, out=f"{runs}/first", before=CUT)
+    second = jobs.running_sum_job(spark, folder, out=f"{runs}/second", resume_from=f"{runs}/first")
+    assert first.count() > 0 and second.count() > 0
+    assert_same_rows(first.unionByName(second), duck_connection(folder), reference_sql("running_sum"))
