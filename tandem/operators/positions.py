@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tandem.operators.history import arrived_records, drop_scan_columns
 from tandem.session import bounded_broadcast
-from tandem.streaming.files import committed
+from tandem.streaming.files import committed, write_once
 
 COUNTS_DDL = "seq_count BIGINT, pos_count BIGINT"
 
@@ -62,6 +62,6 @@ def write_positions(
             seen.select("topic", "partition"), on=["topic", "partition"], how="left_anti"
         )
         seen = seen.unionByName(kept)
-    if not committed(spark, f"{folder}/partitions"):
-        seen.write.mode("errorifexists").parquet(f"{folder}/partitions")
-    spark.createDataFrame([(seq_count, pos_count)], COUNTS_DDL).write.mode("errorifexists").parquet(f"{folder}/counts")
+    attempts = f"{folder.rstrip('/')}-attempts"
+    write_once(seen, f"{folder}/partitions", attempts)
+    write_once(spark.createDataFrame([(seq_count, pos_count)], COUNTS_DDL), f"{folder}/counts", attempts)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -20,3 +22,23 @@ def exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to `folder` completed (its _SUCCESS marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def write_once(df: DataFrame, folder: str, attempts: str) -> None:
+    """Write `df` to `folder` exactly once, even when a micro-batch runs again.
+
+    Each attempt writes to a fresh folder under `attempts` (outside every
+    path readers glob) and is committed by renaming it to `folder`. An
+    attempt that finds `folder` already committed writes nothing; a failed
+    attempt leaves only its own attempt folder behind.
+    """
+    spark = df.sparkSession
+    if exists(spark, folder):
+        return
+    attempt = f"{attempts.rstrip('/')}/{folder.rstrip('/').rsplit('/', 1)[-1]}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(attempt)
+    fs, target = _fs_and_path(spark, folder)
+    _, source = _fs_and_path(spark, attempt)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target) and not exists(spark, folder):
+        raise OSError(f"could not commit {attempt} as {folder}")

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tandem.config import FLEET, FleetTopics
 from tandem.functions.codec import wrap_int32
 from tandem.operators.offsets import CHECKPOINT_TUPLE
-from tandem.streaming.files import committed
+from tandem.streaming.files import write_once
 from tandem.streaming.processors import (
     CHANGELOG_SCHEMA,
     FIRST_SEEN_SCHEMA,
@@ -248,18 +248,18 @@ def start_first_seen(
 class ChangedRows:
     """foreachBatch sink writing each micro-batch's changed rows to table/b<batch id>.
 
-    A batch that runs again after a failure finds its folder committed and
-    skips it; readers take the latest row per key (see `latest_rows`).
+    Each batch's folder is written once (see `write_once`), so a batch that
+    runs again after a failure changes nothing; readers take the latest row
+    per key (see `latest_rows`).
     """
 
-    def __init__(self, table: str):
+    def __init__(self, table: str, attempts: str | None = None):
         self.table = table.rstrip("/")
+        self.attempts = attempts or f"{self.table}-attempts"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         folder = batch_folder(self.table, batch_id)
-        if committed(batch.sparkSession, folder):
-            return
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(folder)
+        write_once(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), folder, self.attempts)
 
 
 def latest_rows(spark: SparkSession, table: str, keys: list[str], order: str) -> DataFrame:
