@@ -111,13 +111,19 @@ def fk_join_query(
     salts: int = DEFAULT_SALTS,
     files_per_batch: int | None = None,
     initial_state: DataFrame | None = None,
+    lookups: bool = True,
 ) -> DataFrame:
-    """The streaming join over a history folder: an append stream of joined rows."""
+    """The streaming join over a history folder: an append stream of joined rows.
+
+    Over a full history (root/history) it emits lookups and fan-outs; over
+    the sequencer's compacted input (root/join_input) pass lookups=False, as
+    the sequencer has emitted the lookups (root/lookups).
+    """
     rows = salted_history(_file_stream(spark, history, HISTORY_SCHEMA, files_per_batch), salts)
     grouped = rows.select("fk", "salt", "seq", "side", "partition", "offset", "key", "value").groupBy("fk", "salt")
     init = initial_state.groupBy("fk", "salt") if initial_state is not None else None
     return grouped.transformWithStateInPandas(
-        statefulProcessor=FkJoinProcessor(),
+        statefulProcessor=FkJoinProcessor(lookups),
         outputStructType=CHANGELOG_SCHEMA,
         outputMode="Append",
         timeMode="None",
@@ -134,10 +140,11 @@ def start_fk_join(
     files_per_batch: int | None = None,
     initial_state: DataFrame | None = None,
     trigger: dict | None = None,
+    lookups: bool = True,
 ) -> StreamingQuery:
     """Start the join, appending joined rows to the parquet folder `out`."""
     with rocksdb_state(spark):
-        stream = fk_join_query(spark, history, salts, files_per_batch, initial_state)
+        stream = fk_join_query(spark, history, salts, files_per_batch, initial_state, lookups)
         return (
             stream.writeStream.format("parquet")
             .option("path", out)
@@ -301,6 +308,15 @@ def keyed_totals_table(spark: SparkSession, table: str) -> DataFrame:
     return latest.select("key", wrap_int32("exact_total").alias("total"), "records")
 
 
+def joined_rows(spark: SparkSession, joined: str, lookups: str | None = None) -> DataFrame:
+    """Everything the streaming join emitted: the stateful join's output folder
+    and, when the sequencer emitted the lookups, its lookups folder."""
+    rows = spark.read.schema(CHANGELOG_SCHEMA).parquet(joined)
+    if lookups is not None:
+        rows = rows.unionByName(spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{lookups.rstrip('/')}/*"))
+    return rows
+
+
 def start_result_view(
     spark: SparkSession,
     joined: str,
@@ -308,12 +324,16 @@ def start_result_view(
     checkpoint: str,
     files_per_batch: int | None = None,
     trigger: dict | None = None,
+    lookups: str | None = None,
 ) -> StreamingQuery:
-    """Keep the latest result per key current, chained after the join's output folder."""
-    rows = spark.readStream.schema(CHANGELOG_SCHEMA)
+    """Keep the latest result per key current, chained after the join's output folders."""
+    reader = spark.readStream.schema(CHANGELOG_SCHEMA)
     if files_per_batch:
-        rows = rows.option("maxFilesPerTrigger", str(files_per_batch))
-    view = rows.parquet(joined).groupBy("key").agg(
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    rows = reader.parquet(joined)
+    if lookups is not None:
+        rows = rows.unionByName(_file_stream(spark, lookups, CHANGELOG_SCHEMA, files_per_batch))
+    view = rows.groupBy("key").agg(
         F.max_by("result", "seq").alias("result"), F.max("seq").alias("last_seq")
     )
     return _start_update_stream(view, table, checkpoint, trigger)
