@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tandem.config import FLEET, FleetTopics
 from tandem.functions.codec import wrap_int32
 from tandem.operators.offsets import CHECKPOINT_TUPLE
+from tandem.session import bounded_broadcast
 from tandem.streaming.files import write_once
 from tandem.streaming.processors import (
     CHANGELOG_SCHEMA,
@@ -90,15 +91,37 @@ def start_sequencer(
 # ------------------------------------------------------------------ the join
 
 
-def salted_history(history: DataFrame, salts: int) -> DataFrame:
-    """Tag left rows with salt hash(key) mod `salts`; copy right rows to every salt."""
-    salt = F.when(
-        F.col("side") == "L", F.array(F.pmod(F.xxhash64("key"), F.lit(salts)).cast("int"))
-    ).otherwise(F.sequence(F.lit(0), F.lit(salts - 1)))
-    return history.withColumn("salt", F.explode(salt))
+def salt_hints(fanout_stats: DataFrame, keys_per_salt: int = 100_000, max_salts: int = 64) -> DataFrame:
+    """Per-fk salt counts from fk_fanout_stats: one salt per `keys_per_salt` left keys.
+
+    Only fks that need more than one salt are listed; the table has one row
+    per such fk. Salt counts must stay fixed for the life of a checkpoint.
+    """
+    n = F.least(F.ceil(F.col("left_keys") / F.lit(keys_per_salt)), F.lit(max_salts)).cast("int")
+    return fanout_stats.select("fk", n.alias("salts")).filter(F.col("salts") > 1)
+
+
+def salted_history(history: DataFrame, salts: int | DataFrame) -> DataFrame:
+    """Tag left rows with salt hash(key) mod S; copy right rows to every salt.
+
+    S is `salts` for every fk, or per fk from a (fk, salts) table such as
+    `salt_hints` (fks not listed get one salt); the table is broadcast
+    behind a size check.
+    """
+    if isinstance(salts, int):
+        n = F.lit(salts)
+    else:
+        hints = bounded_broadcast(salts.select("fk", F.col("salts").cast("int").alias("_salts")))
+        history = history.join(hints, on="fk", how="left")
+        n = F.coalesce(F.col("_salts"), F.lit(1))
+    salt = F.when(F.col("side") == "L", F.array(F.pmod(F.xxhash64("key"), n).cast("int"))).otherwise(
+        F.sequence(F.lit(0), n - 1)
+    )
+    out = history.withColumn("salt", F.explode(salt))
+    return out if isinstance(salts, int) else out.drop("_salts")
 
 
-def initial_join_state(left_table: DataFrame, right_table: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+def initial_join_state(left_table: DataFrame, right_table: DataFrame, salts: int | DataFrame = DEFAULT_SALTS) -> DataFrame:
     """Join state built in batch (left_table, right_table) in the processor's initial-state form."""
     left = left_table.select("fk", "key", "value", F.lit("L").alias("side"))
     right = right_table.select("fk", F.lit(None).cast("string").alias("key"), "value", F.lit("R").alias("side"))
@@ -108,7 +131,7 @@ def initial_join_state(left_table: DataFrame, right_table: DataFrame, salts: int
 def fk_join_query(
     spark: SparkSession,
     history: str,
-    salts: int = DEFAULT_SALTS,
+    salts: int | DataFrame = DEFAULT_SALTS,
     files_per_batch: int | None = None,
     initial_state: DataFrame | None = None,
     lookups: bool = True,
@@ -136,7 +159,7 @@ def start_fk_join(
     history: str,
     out: str,
     checkpoint: str,
-    salts: int = DEFAULT_SALTS,
+    salts: int | DataFrame = DEFAULT_SALTS,
     files_per_batch: int | None = None,
     initial_state: DataFrame | None = None,
     trigger: dict | None = None,
