@@ -166,7 +166,7 @@ def _codec(vocabulary: str) -> BpeCodec:
     return BpeCodec(vocabulary)
 
 
-def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, keep_ids: bool = False) -> DataFrame:
     """Encode every whole text and decode it again.
 
     docs: doc_id and text; other columns are ignored. vocabulary: the JSON text
@@ -174,6 +174,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     ids_sha256 (of the ids as little-endian unsigned 32-bit integers) and
     decoded_sha256 (of the decoded text in UTF-8). A null text counts as empty:
     no tokens, and the hashes of nothing. Repeated rows give repeated results.
+    With keep_ids, the packed ids follow as the column `ids`.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,9 +184,9 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
             for text in batch["text"]:
                 ids = codec.encode(text)
                 decoded = codec.decode(ids).encode()
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(), ids if keep_ids else None))
+            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "ids"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64"))
-            yield out
+            yield out if keep_ids else out.drop(columns="ids")
 
-    return docs.select("doc_id", "text").mapInPandas(run, ENCODED)
+    return docs.select("doc_id", "text").mapInPandas(run, ENCODED + ", ids binary" * keep_ids)

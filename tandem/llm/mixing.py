@@ -28,7 +28,8 @@ class Targets:
     """Target weights; names that are not listed weigh `other`.
 
     domains: (pattern of the source's name, domain); the first that matches
-    counts, and sources that match none are in the domain `other`.
+    counts, and sources that match none are in the domain `other`. Children of
+    a node share its budget by their weights, which need not add up to one.
     """
 
     domains: tuple[tuple[str, str], ...] = ()

@@ -31,8 +31,6 @@ BUCKET_BITS = 18
 GRADES = 3
 _START, _END = itemgetter(slice(0, 4)), itemgetter(-1)
 
-RATED = "doc_id long, expected_grade double, p_top double"
-
 
 def features(text: str | None) -> set[str]:
     """Names of the features of a text; a null or blank text has the one feature `blank`."""
@@ -111,6 +109,27 @@ def train(docs: DataFrame, labels: DataFrame, per_grade: int = 5000) -> GradeMod
     return fit([np.asarray(b) for b in rows["buckets"]], rows["grade"].to_numpy(int))
 
 
+def rating(model: GradeModel):
+    """A function from a text column to its expected grade (0 to 2) and the probability of the top grade."""
+    weights = model.weights
+
+    class Weight(dict):
+        def __missing__(self, feature: str) -> float:
+            w = float(weights[bucket(feature)])
+            if len(self) < 500_000:
+                self[feature] = w
+            return w
+
+    @F.pandas_udf("expected_grade double, p_top double")
+    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        weight = Weight()
+        for texts in batches:
+            grade, top = model.rate([sum(map(weight.__getitem__, features(t))) for t in texts])
+            yield pd.DataFrame({"expected_grade": grade, "p_top": top})
+
+    return rate
+
+
 def rate_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
     """Rate every whole text.
 
@@ -118,26 +137,12 @@ def rate_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
     of `docs`: doc_id, expected_grade (0 to 2) and p_top, the probability of
     the top grade. Null, empty and blank texts are rated by one feature of their own.
     """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights = model.weights
-
-        class Weight(dict):
-            def __missing__(self, feature: str) -> float:
-                w = float(weights[bucket(feature)])
-                if len(self) < 500_000:
-                    self[feature] = w
-                return w
-
-        weight = Weight()
-        for batch in batches:
-            grade, top = model.rate([sum(map(weight.__getitem__, features(t))) for t in batch["text"]])
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "expected_grade": grade, "p_top": top})
-
-    return docs.select("doc_id", "text").mapInPandas(run, RATED)
+    return docs.select("doc_id", rating(model)("text").alias("r")).select("doc_id", "r.expected_grade", "r.p_top")
 
 
 def select_documents(docs: DataFrame, model: GradeModel, least: float = 0.5) -> DataFrame:
-    """The rated documents whose probability of the top grade is at least `least`; blank texts go."""
-    words = docs.where(F.col("text").rlike(r"\S"))
-    return rate_documents(words, model).where(F.col("p_top") >= least)
+    """The rows of `docs`, with all their columns, that reach the top grade with a probability of at least `least`.
+
+    Null, empty and blank texts go.
+    """
+    return docs.where(F.col("text").rlike(r"\S") & (rating(model)("text")["p_top"] >= least))

@@ -154,31 +154,30 @@ def matches(text: Column, rule: Rule, rank: int) -> Column:
     return F.when(text.rlike(rule.pattern), F.aggregate(found, begin, step, lambda s: s["spans"])).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...], folder: str) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...], folder: str, name: str = "secrets") -> DataFrame:
     """Find the secrets of every whole text.
 
-    docs: doc_id and text; other columns are ignored. folder: a new shared
-    folder, for the index. Returns one row per row of `docs`: doc_id and
-    `secrets`, an array of (start, rank, end, kind) by start and then by the
-    order of `rules`; places count code points, ends are exclusive. A null or
-    empty text has none. Rows that share a doc_id are each searched.
+    docs: doc_id, text and any other columns. folder: a new shared folder, for
+    the index. Returns the rows of `docs` with one more column, `name` (a new
+    name): an array of (start, rank, end, kind) by start and then by the order
+    of `rules`; places count code points, ends are exclusive. A null or empty
+    text has none. Rows that share a doc_id are each searched.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     trigrams = sorted({t for clauses in queries.values() for clause in clauses for s in clause for t in s})
+    kinds = f"{name}_kinds"
     if trigrams:
         post_trigrams(docs, trigrams).write.parquet(f"{folder}/postings")
         find_candidates(spark.read.parquet(f"{folder}/postings"), queries).write.parquet(f"{folder}/candidates")
-        candidates = spark.read.parquet(f"{folder}/candidates").withColumnRenamed("doc_id", "candidate")
-        docs = docs.join(candidates, docs["doc_id"].eqNullSafe(F.col("candidate")), "left")
-    else:
-        docs = docs.withColumn("kinds", F.lit(None).cast("array<string>"))
+        candidates = spark.read.parquet(f"{folder}/candidates").toDF(f"{name}_doc_id", kinds)
+        docs = docs.join(candidates, docs["doc_id"].eqNullSafe(candidates[f"{name}_doc_id"]), "left")
     found = []
     for rank, rule in enumerate(rules):
         spans = matches(F.col("text"), rule, rank)
-        found.append(F.when(F.array_contains("kinds", rule.kind), spans) if rule.kind in queries else spans)
-    return docs.select("doc_id", F.array_sort(F.flatten(F.array_compact(F.array(*found)))).alias("secrets"))
+        found.append(F.when(F.array_contains(kinds, rule.kind), spans) if rule.kind in queries else spans)
+    return docs.select(*columns, F.array_sort(F.flatten(F.array_compact(F.array(*found)))).alias(name))
 
 
 def describe(secrets: Column) -> Column:
