@@ -116,11 +116,12 @@ def train(docs: DataFrame, learn: Column, per_language: int = 1500) -> LanguageM
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.unique(subwords(t), return_counts=True) for t in batch["text"]]
-            yield pd.DataFrame({"lang": batch["lang"], "buckets": [b.astype(np.int32) for b, _ in found], "counts": [c.astype(np.int32) for _, c in found]})
+            yield pd.DataFrame({"lang": batch["lang"], "buckets": [b.astype("i4").tobytes() for b, _ in found], "counts": [c.astype("f4").tobytes() for _, c in found]})
 
     labelled = docs.select("doc_id", "text", "lang").where(learn & F.col("text").isNotNull())
-    sample = sample_by_value(labelled, "lang", per_language).mapInPandas(count, "lang string, buckets array<int>, counts array<int>").toPandas()
-    texts = [(np.asarray(b), np.asarray(c, np.float32) / max(1, np.sum(c))) for b, c in zip(sample["buckets"], sample["counts"])]
+    sample = sample_by_value(labelled, "lang", per_language).mapInPandas(count, "lang string, buckets binary, counts binary").toPandas()
+    found = [(np.frombuffer(b, "i4"), np.frombuffer(c, "f4")) for b, c in zip(sample["buckets"], sample["counts"])]
+    texts = [(b, c / max(1, c.sum())) for b, c in found]
     return fit(texts, sample["lang"].tolist())
 
 

@@ -104,23 +104,28 @@ def post_signatures(sets: DataFrame, matches: int) -> DataFrame:
     How common a key is, is counted in 2^20 bins, so the counts have a fixed size.
     """
 
+    slices = 1 << (_ORDER_BITS - 12)
+
     def bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << _ORDER_BITS, np.int64)
         for batch in batches:
             if len(batch):
                 total += np.bincount((_keys(batch["signature"]) >> np.uint64(64 - _ORDER_BITS)).ravel().astype(np.int64), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"bin": used, "n": total[used]})
+        yield pd.DataFrame({"slice": range(slices), "n": [x.tobytes() for x in np.split(total, slices)]})
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(x, np.int64) for x in rows["n"])
+        return pd.DataFrame({"slice": rows["slice"].iloc[:1], "n": [total.tobytes()]})
 
-    counted = sets.select("signature").mapInPandas(bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
-    common = np.zeros(1 << _ORDER_BITS, np.uint64)
-    common[counted["bin"].to_numpy(int)] = np.minimum(counted["n"].to_numpy(), (1 << 24) - 1).astype(np.uint64)
+    counted = sets.select("signature").mapInPandas(bins, "slice int, n binary").groupBy("slice").applyInPandas(add_up, "slice int, n binary").collect()
+    common = np.frombuffer(b"".join(r["n"] for r in sorted(counted)), np.int64) if counted else np.zeros(1 << _ORDER_BITS, np.int64)
+    common = np.minimum(common, (1 << 24) - 1).astype(np.uint32)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 keys = _keys(batch["signature"])
-                order = common[(keys >> np.uint64(64 - _ORDER_BITS)).astype(np.int64)] << np.uint64(40) | keys >> np.uint64(24)
+                order = common[(keys >> np.uint64(64 - _ORDER_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(40) | keys >> np.uint64(24)
                 posted = np.take_along_axis(keys, np.argsort(order, axis=1)[:, : COORDINATES - matches + 1], axis=1)
                 yield pd.DataFrame({"key": posted.ravel().view(np.int64), "id": np.repeat(batch["id"].to_numpy(), posted.shape[1])})
 

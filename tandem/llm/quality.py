@@ -98,15 +98,15 @@ def train(docs: DataFrame, labels: DataFrame, per_grade: int = 5000) -> GradeMod
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [sorted({bucket(f) for f in features(t)}) for t in batch["text"]]
+            found = [np.array(sorted({bucket(f) for f in features(t)}), "i4").tobytes() for t in batch["text"]]
             yield pd.DataFrame({"grade": batch["grade"], "buckets": found})
 
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, GRADES - 1)
     graded = labels.select("doc_id", grade.alias("grade")).where("grade is not null and doc_id is not null")
     chosen = sample_by_value(graded.dropDuplicates(["doc_id"]), "grade", per_grade)
     sample = docs.select("doc_id", "text").join(chosen, "doc_id")
-    rows = sample.mapInPandas(read, "grade int, buckets array<int>").toPandas()
-    return fit([np.asarray(b) for b in rows["buckets"]], rows["grade"].to_numpy(int))
+    rows = sample.mapInPandas(read, "grade int, buckets binary").toPandas()
+    return fit([np.frombuffer(b, "i4") for b in rows["buckets"]], rows["grade"].to_numpy(int))
 
 
 def rating(model: GradeModel):
