@@ -25,6 +25,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -38,6 +39,7 @@ from tandem.llm.word_hashes import mix, word_hashes
 COORDINATES = 64
 _ORDER_BITS = 20
 _BLOCK = 4096
+_FILTER_BITS = 23
 _CELLS = 1 << 22
 _RNG = np.random.default_rng(11)
 _FACTORS = _RNG.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,6 +103,8 @@ def _keys(signatures: pd.Series) -> np.ndarray:
 def post_signatures(sets: DataFrame, matches: int) -> DataFrame:
     """The postings (key, id) of each set's rarest coordinates, as many as `matches` makes necessary.
 
+    Each also has its coordinate and, as bits, all coordinates that its set has posted.
+
     How common a key is, is counted in 2^20 bins, so the counts have a fixed size.
     """
 
@@ -126,10 +130,19 @@ def post_signatures(sets: DataFrame, matches: int) -> DataFrame:
             if len(batch):
                 keys = _keys(batch["signature"])
                 order = common[(keys >> np.uint64(64 - _ORDER_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(40) | keys >> np.uint64(24)
-                posted = np.take_along_axis(keys, np.argsort(order, axis=1)[:, : COORDINATES - matches + 1], axis=1)
-                yield pd.DataFrame({"key": posted.ravel().view(np.int64), "id": np.repeat(batch["id"].to_numpy(), posted.shape[1])})
+                rarest = np.argsort(order, axis=1)[:, : COORDINATES - matches + 1]
+                posted = np.bitwise_or.reduce(np.uint64(1) << rarest.astype(np.uint64), axis=1)
+                repeat = lambda x: np.repeat(x, rarest.shape[1])
+                yield pd.DataFrame(
+                    {
+                        "key": np.take_along_axis(keys, rarest, axis=1).ravel().view(np.int64),
+                        "id": repeat(batch["id"].to_numpy()),
+                        "coordinate": rarest.ravel().astype(np.int8),
+                        "posted": repeat(posted.view(np.int64)),
+                    }
+                )
 
-    return sets.select("id", "signature").mapInPandas(post, "key long, id long")
+    return sets.select("id", "signature").mapInPandas(post, "key long, id long, coordinate byte, posted long")
 
 
 def _hub_pairs(postings: DataFrame, signatures: DataFrame, matches: int) -> DataFrame:
@@ -149,7 +162,7 @@ def _pairs_across(postings: DataFrame, signatures: DataFrame, roots: DataFrame,
     all members, in cells of at most _BLOCK by _BLOCK.
     """
     rows = postings.join(roots.withColumnRenamed("node", "id"), "id", "left")
-    rows = rows.select("key", "id", F.coalesce("root", "id").alias("root"))
+    rows = rows.select("key", "id", "coordinate", "posted", F.coalesce("root", "id").alias("root"))
     parts = rows.groupBy("key", "root").agg(F.count("*").alias("n"))
     lists = parts.groupBy("key").agg(F.count("*").alias("parts"), F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("top"))
     lists = lists.where("parts > 1").select(
@@ -161,8 +174,9 @@ def _pairs_across(postings: DataFrame, signatures: DataFrame, roots: DataFrame,
     rows = rows.join(lists, "key")
     block = lambda of: F.pmod(F.xxhash64("id"), F.col(of)).cast("int")
     each = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
-    asking = rows.where("root != top").select("key", "id", "root", block("asking_blocks").alias("x"), each("blocks").alias("y"), F.lit(True).alias("asks"))
-    asked = rows.select("key", "id", "root", each("asking_blocks").alias("x"), block("blocks").alias("y"), F.lit(False).alias("asks"))
+    kept = ["key", "id", "coordinate", "posted", "root"]
+    asking = rows.where("root != top").select(*kept, block("asking_blocks").alias("x"), each("blocks").alias("y"), F.lit(True).alias("asks"))
+    asked = rows.select(*kept, each("asking_blocks").alias("x"), block("blocks").alias("y"), F.lit(False).alias("asks"))
     cells = asking.unionByName(asked).join(signatures, "id")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,16 +193,21 @@ def _pairs_across(postings: DataFrame, signatures: DataFrame, roots: DataFrame,
                 ids, root, asks = (rows[c].to_numpy()[:whole] for c in ("id", "root", "asks"))
                 values = np.stack(rows["signature"].to_numpy()[:whole])
                 cells = np.split(np.arange(whole), edges[edges < whole])
-                found = [_match(ids[c], root[c], asks[c].astype(bool), values[c], matches, best) for c in cells]
+                at, posted = rows["coordinate"].to_numpy()[:whole], rows["posted"].to_numpy()[:whole].view(np.uint64)
+                found = [_match(ids[c], root[c], asks[c].astype(bool), values[c], at[c[0]], posted[c], matches, best) for c in cells]
                 pairs = np.unique(np.concatenate(found, axis=1), axis=1)
                 yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
-    cells = cells.select("key", "x", "y", "id", "root", "asks", "signature").repartition("key", "x", "y")
+    cells = cells.select("x", "y", "asks", "signature", *kept).repartition("key", "x", "y")
     return cells.sortWithinPartitions("key", "x", "y").mapInPandas(run, "a long, b long").distinct()
 
 
-def _match(ids: np.ndarray, root: np.ndarray, asks: np.ndarray, values: np.ndarray, matches: int, best: bool) -> np.ndarray:
-    """Pairs of an asking and another member of a cell, smaller id first, as two rows."""
+def _match(ids: np.ndarray, root: np.ndarray, asks: np.ndarray, values: np.ndarray, at: int, posted: np.ndarray, matches: int, best: bool) -> np.ndarray:
+    """Pairs of an asking and another member of a cell, smaller id first, as two rows.
+
+    Sets can meet in many posting lists. Without `best`, a pair is given only
+    in that of the first coordinate they share and have both posted.
+    """
     a, b = np.flatnonzero(asks), np.flatnonzero(~asks)
     found = [np.zeros((2, 0), np.int64)]
     step = max(1, _CELLS // max(1, len(b) * (COORDINATES if len(b) < 64 else 1)))
@@ -207,25 +226,65 @@ def _match(ids: np.ndarray, root: np.ndarray, asks: np.ndarray, values: np.ndarr
             y = top[x]
         else:
             x, y = np.nonzero(equal >= matches)
+            first = np.zeros(len(x), bool)
+            for j in range(0, len(x), 1 << 16):
+                u, w = some[x[j : j + (1 << 16)]], b[y[j : j + (1 << 16)]]
+                both = (posted[u] & posted[w])[:, None] >> np.arange(COORDINATES, dtype=np.uint64) & np.uint64(1)
+                first[j : j + (1 << 16)] = ((values[u] == values[w]) & (both == 1)).argmax(axis=1) == at
+            x, y = x[first], y[first]
         found.append(np.sort(np.stack([ids[some[x]], ids[b[y]]]), axis=0))
     return np.concatenate(found, axis=1)
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets (id, shingles) have `percent` of their union in common."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
+def _seen(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that holds the hash of every id; others are in it by chance only."""
+    slices = 1 << (_FILTER_BITS - 17)
+
+    def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(1 << _FILTER_BITS, bool)
+        for batch in batches:
+            found[_place(batch["id"])] = True
+        parts = np.split(np.packbits(found), slices)
+        yield pd.DataFrame({"slice": range(slices), "bits": [x.tobytes() for x in parts]})
+
+    def unite(rows: pd.DataFrame) -> pd.DataFrame:
+        found = np.bitwise_or.reduce([np.frombuffer(x, np.uint8) for x in rows["bits"]])
+        return pd.DataFrame({"slice": rows["slice"].iloc[:1], "bits": [found.tobytes()]})
+
+    parts = ids.mapInPandas(bits, "slice int, bits binary").groupBy("slice").applyInPandas(unite, "slice int, bits binary").collect()
+    return np.frombuffer(b"".join(r["bits"] for r in sorted(parts)) or bytes(1 << (_FILTER_BITS - 3)), np.uint8)
+
+
+def _place(ids: pd.Series) -> np.ndarray:
+    return (mix(ids.to_numpy(np.int64).view(np.uint64)) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, settings: Settings) -> DataFrame:
+    """The pairs (a, b) whose full sets have enough of their union in common; pairs must be stored.
+
+    Only texts of documents in a pair are moved.
+    """
+    seen = _seen(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+
+    @F.pandas_udf("boolean")
+    def wanted(ids: pd.Series) -> pd.Series:
+        place = _place(ids)
+        return pd.Series(seen[place >> 3] >> (7 - (place & 7)) & 1 == 1)
+
+    texts = docs.where("doc_id is not null").select("doc_id", "text").where(wanted("doc_id"))
+    left, right = texts.toDF("a", "ta"), texts.toDF("b", "tb")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = lru_cache(maxsize=64)(lambda text: shingles(text, settings.words))
         for batch in batches:
             keep = []
-            for sa, sb in zip(batch["sa"], batch["sb"]):
-                x, y = np.frombuffer(sa, np.uint64), np.frombuffer(sb, np.uint64)
+            for ta, tb in zip(batch["ta"], batch["tb"]):
+                x, y = known(ta), shingles(tb, settings.words)
                 both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+                keep.append(100 * both >= settings.percent * (len(x) + len(y) - both))
             yield batch.loc[np.array(keep, bool), ["a", "b"]]
 
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "sa", "sb").mapInPandas(run, "a long, b long")
+    return pairs.join(right, "b").join(left, "a").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long")
 
 
 def find_near_duplicates(docs: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:
@@ -255,19 +314,13 @@ def find_near_duplicates(docs: DataFrame, folder: str, settings: Settings = Sett
     postings = stored(postings.join(shared, "key", "left_semi"), "postings")
     signatures = signatures.select("id", "signature")
 
-    def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "shingles": [shingles(t, settings.words).tobytes() for t in batch["text"]]})
-
-    posted = postings.select("id").distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(posted, "id", "left_semi")
-    sets = stored(texts.mapInPandas(shingle, "id long, shingles binary"), "sets")
+    def link(name: str, pairs: DataFrame) -> DataFrame:
+        return stored(confirm(stored(pairs, f"pairs-{name}"), docs, settings), f"links-{name}")
 
-    links = stored(confirm(_hub_pairs(postings, signatures, settings.matches), sets, settings.percent), "links-hub")
+    links = link("hub", _hub_pairs(postings, signatures, settings.matches))
     roots = connected_components(links, f"{folder}/roots-hub")
     for name, best in (("best", True), ("rest", False)):
-        pairs = _pairs_across(postings, signatures, roots, settings.matches, best)
-        links = links.unionByName(stored(confirm(pairs, sets, settings.percent), f"links-{name}"))
+        links = roots.toDF("a", "b").unionByName(link(name, _pairs_across(postings, signatures, roots, settings.matches, best)))
         roots = connected_components(links, f"{folder}/roots-{name}")
 
     member = stored(distinct.select("set_id", "id").join(roots, F.col("id") == F.col("node"), "left").select("set_id", F.coalesce("root", "id").alias("root")), "members")
