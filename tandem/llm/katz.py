@@ -55,8 +55,8 @@ class Block:
         self.before = before
         self.learn = np.repeat(self.train, np.diff(self.starts))
         self.keys, self.word_at = np.unique(self.words, return_inverse=True)
-        self.context_at = np.searchsorted(self.keys, before)
-        self.context_at[before == END] = np.searchsorted(self.keys, END)
+        self.context_at = np.concatenate([[0], self.word_at[:-1]])
+        self.context_at[self.starts[:-1]] = np.searchsorted(self.keys, END)
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of the distinct pairs, one place of each, and the pair at each place."""
@@ -142,7 +142,7 @@ def exchange(docs: DataFrame, ask: Ask, kinds: list[str], path: str) -> list[int
     sent = docs.mapInPandas(send, f"part int, block string, keys binary, {columns}")
     totals = sent.groupBy("part").applyInPandas(add_up, f"part int, block string, {columns}, stats array<long>")
     totals.repartition("block").sortWithinPartitions("block", "part").write.partitionBy("block").parquet(path)
-    found = spark.read.parquet(path).select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col").alias("n")).orderBy("pos").collect()
+    found = spark.read.schema("stats array<long>").parquet(path).select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col").alias("n")).orderBy("pos").collect()
     return [r["n"] for r in found] or [0] * (CUTOFF + 3)
 
 
