@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandem.operators.scan import neighbour
-from tandem.session import block_rows, bounded_broadcast
+from tandem.session import block_rows
 
 COMMIT_TUPLE = ["group_id", "topic", "partition"]
 CHECKPOINT_TUPLE = ["source_cluster", "group_id", "topic", "partition"]
@@ -62,7 +62,7 @@ def translate_offsets(checkpoints: DataFrame, source_cluster: str, group_id: str
 def with_topic_minimum(translated: DataFrame) -> DataFrame:
     """Add topic_min_offset, the smallest resume offset among the topic's partitions."""
     minima = translated.groupBy("topic").agg(F.min("resume_offset").alias("topic_min_offset"))
-    return translated.join(bounded_broadcast(minima), on="topic", how="inner")
+    return translated.join(minima, on="topic", how="inner")
 
 
 def min_offset_per_topic(translated: DataFrame) -> DataFrame:
@@ -130,16 +130,13 @@ __all__ = [
 ]
 
 
-def starting_offsets(translated: DataFrame, max_partitions: int = 100_000) -> dict[str, dict[str, int]]:
+def starting_offsets(translated: DataFrame) -> dict[str, dict[str, int]]:
     """Translated offsets as Kafka's per-partition `startingOffsets` map.
 
-    The map has one entry per topic partition, so collecting it is bounded
-    by the partition count (checked against `max_partitions`). Serialise it
-    with json.dumps for the `startingOffsets` option of the mirror's reader.
+    The map has one entry per topic partition, so it is as small
+    as the topics' list of partitions. Serialise it with json.dumps for the `startingOffsets` option of the mirror's reader.
     """
-    rows = translated.select("topic", "partition", "resume_offset").limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError(f"more than {max_partitions} topic partitions to resume")
+    rows = translated.select("topic", "partition", "resume_offset").collect()
     offsets: dict[str, dict[str, int]] = {}
     for r in rows:
         offsets.setdefault(r.topic, {})[str(r.partition)] = int(r.resume_offset)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandem.operators.history import arrived_records, drop_scan_columns
-from tandem.session import bounded_broadcast
 from tandem.streaming.files import committed, write_once
 
 COUNTS_DDL = "seq_count BIGINT, pos_count BIGINT"
@@ -29,7 +28,7 @@ def unread_records(records: DataFrame, partitions: DataFrame | None) -> DataFram
     """
     if partitions is None:
         return drop_scan_columns(arrived_records(records))
-    pos = bounded_broadcast(partitions.select("topic", "partition", "last_offset", "arrival_max"))
+    pos = partitions.select("topic", "partition", "last_offset", "arrival_max")
     fresh = records.join(pos, on=["topic", "partition"], how="left").filter(
         F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tandem.functions.codec import int32_to_bytes, utf8_bytes
 from tandem.operators.history import decoded_records, distinct_positions, drop_scan_columns
 from tandem.operators.scan import neighbour
-from tandem.session import bounded_broadcast, partition_block_rows
+from tandem.session import partition_block_rows, shuffle_partitions
 
 SINK_COLUMNS = ["key", "value", "topic"]
 
@@ -65,20 +65,24 @@ def sink_records(changelog: DataFrame, topic: str) -> DataFrame:
 def write_records(out: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Write wire records to a Kafka topic or a folder, at least once.
 
-    Records are range-partitioned on (key, seq) and sorted inside each
-    partition, so each key's records stay in seq order and sit in one
-    output file or in consecutive ones; a hot key is spread over several
-    writers instead of one. For Kafka, the broker's own partitioner keeps a
-    key's records together, and the sorted write keeps them in order.
+    Records with a `seq` stay in that order for each key. In a folder, a key
+    belongs to one output partition (`out_partition=<n>`, by its hash), whose
+    files follow each other in order; several tasks write them, so a hot key
+    has no single writer. For Kafka one task sends all records of a key, for
+    tasks that send at the same time would mix them up.
     """
-    if "seq" in out.columns:
-        ordered = out.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq").drop("seq")
-    else:
-        ordered = out
     if fmt == "kafka":
-        ordered.write.format("kafka").options(**(options or {})).save()
-    else:
-        ordered.write.mode("errorifexists").format(fmt).options(**(options or {})).save(path)
+        if "seq" in out.columns:
+            out = out.repartition("key").sortWithinPartitions("seq").drop("seq")
+        out.write.format("kafka").options(**(options or {})).save()
+        return
+    writer = out.write
+    if "seq" in out.columns:
+        place = F.pmod(F.xxhash64("key"), F.lit(shuffle_partitions(out.sparkSession))).cast("int")
+        order = ["out_partition", "key", "seq"]
+        placed = out.withColumn("out_partition", place).repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = placed.drop("seq").write.partitionBy("out_partition")
+    writer.mode("errorifexists").format(fmt).options(**(options or {})).save(path)
 
 
 def publish_records(table: DataFrame, topic: str) -> DataFrame:
@@ -132,10 +136,9 @@ def hot_keys(records: DataFrame, k: int = 10, shards: int = 64) -> DataFrame:
 
 
 def approx_distinct_keys(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct key byte strings per topic (HyperLogLog++)."""
+    """Approximate distinct key byte strings per topic (HyperLogLog++); 0 where all keys are null."""
     return (
-        records.filter(F.col("key").isNotNull())
-        .groupBy("topic")
+        records.groupBy("topic")
         .agg(F.approx_count_distinct("key", rsd).cast("double").alias("approx_keys"))
     )
 
@@ -156,13 +159,12 @@ def resume_records(records: DataFrame, positions: DataFrame, topics: Sequence[st
     """Records a consumer still has to read from its positions (topic, partition, committed_offset).
 
     A partition without a position is skipped with reset 'latest' and read
-    from its start with 'earliest'. The position table has one row per topic
-    partition, so it is broadcast behind a size check.
+    from its start with 'earliest'.
     """
     if reset not in ("latest", "earliest"):
         raise ValueError("reset must be 'latest' or 'earliest'")
     scoped = drop_scan_columns(distinct_positions(records.filter(F.col("topic").isin(list(topics)))))
-    pos = bounded_broadcast(positions.select("topic", "partition", "committed_offset"))
+    pos = positions.select("topic", "partition", "committed_offset")
     how = "inner" if reset == "latest" else "left"
     joined = scoped.join(pos, on=["topic", "partition"], how=how)
     keep = F.col("offset") >= F.col("committed_offset")

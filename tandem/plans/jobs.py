@@ -28,6 +28,7 @@ from tandem.plans import fleet
 from tandem.session import run_folder
 from tandem.sources.tables import read_checkpoints, read_lookups
 from tandem.sources.topics import WIRE_SCHEMA, read_records
+from tandem.streaming.files import write_once
 
 
 def _folder(spark: SparkSession, name: str, out: str | None) -> str:
@@ -122,6 +123,12 @@ def fk_join_job(
     return changelog
 
 
+def bad_records(spark: SparkSession, folder: str, topics: FleetTopics = FLEET, out: str | None = None) -> DataFrame:
+    """Write the records that cannot be decoded to a table of their own; return that table."""
+    base = _folder(spark, "bad-records", out)
+    return store(fleet.bad_records(spark, folder, topics), f"{base}/quarantine")
+
+
 def topic_sink(spark: SparkSession, folder: str, topics: FleetTopics = FLEET, out: str | None = None) -> DataFrame:
     """Write the join's output records to the output topic's folder; return what it holds."""
     base = _folder(spark, "topic-sink", out)
@@ -240,7 +247,8 @@ def merge_view(table: str, changes: DataFrame, version: int) -> DataFrame:
 
     The view is kept as numbered versions (`<table>/v<N>`); version N is
     version N-1 merged with the batch: per key, the row with the highest seq
-    wins, so merging the same batch twice changes nothing. Returns version N.
+    wins. A version that is already complete is left as it is, so a day can be
+    run again. Returns version N.
     """
     spark = changes.sparkSession
     batch = changes.groupBy("key").agg(F.max_by("result", "seq").alias("result"), F.max("seq").alias("last_seq"))
@@ -252,7 +260,7 @@ def merge_view(table: str, changes: DataFrame, version: int) -> DataFrame:
         )
     else:
         merged = batch
-    merged.write.mode("errorifexists").parquet(f"{table}/v{version:05d}")
+    write_once(merged, f"{table}/v{version:05d}", f"{table}/_attempts")
     return spark.read.parquet(f"{table}/v{version:05d}")
 
 

@@ -1,11 +1,10 @@
-"""Session-level helpers: shared folders, block sizes and bounded broadcasts."""
+"""Session-level helpers: shared folders, block sizes."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Rows per block of an ordered scan (see tandem.operators.scan). A block is the
 # unit one window task holds in memory for one key, so a hot key never lands in
@@ -17,9 +16,6 @@ BLOCK_ROWS_CONF = "tandem.scan.blockRows"
 DEFAULT_PARTITION_BLOCK_ROWS = 1 << 16
 PARTITION_BLOCK_ROWS_CONF = "tandem.scan.partitionBlockRows"
 
-# Largest row count a table may have to be broadcast by `bounded_broadcast`.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def block_rows(spark: SparkSession) -> int:
     """Block size of scans per key (fk, left key, counter key, consumer group)."""
@@ -30,7 +26,7 @@ def block_rows(spark: SparkSession) -> int:
 def partition_block_rows(spark: SparkSession) -> int:
     """Block size of scans along a topic partition's offsets."""
     value = spark.conf.get(PARTITION_BLOCK_ROWS_CONF, None) or spark.conf.get(BLOCK_ROWS_CONF, None)
-    return min(int(value), DEFAULT_PARTITION_BLOCK_ROWS) if value else DEFAULT_PARTITION_BLOCK_ROWS
+    return int(value) if value else DEFAULT_PARTITION_BLOCK_ROWS
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -68,12 +64,3 @@ def require_checkpoint_dir(spark: SparkSession) -> None:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast `df` only when it is proven to hold at most `max_rows` rows.
-
-    The proof is a bounded count (it stops after max_rows + 1 rows); beyond
-    the bound the table is returned as is and the join shuffles.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -20,25 +20,29 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write to `folder` completed (its _SUCCESS marker exists)."""
-    return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    """True when `write_once` has completed `folder`."""
+    return exists(spark, f"{folder.rstrip('/')}/_COMMITTED")
 
 
 def write_once(df: DataFrame, folder: str, attempts: str) -> None:
     """Write `df` to `folder` exactly once, even when a micro-batch runs again.
 
     Each attempt writes to a fresh folder under `attempts` (outside every
-    path readers glob) and is committed by renaming it to `folder`. An
-    attempt that finds `folder` already committed writes nothing; a failed
-    attempt leaves only its own attempt folder behind.
+    path readers glob), is renamed to `folder`, and then gets the marker
+    `_COMMITTED`. Where a rename is a copy, it can stop half-way; a folder
+    without the marker is therefore set aside under `attempts` and written
+    anew. An attempt that finds the marker writes nothing.
     """
     spark = df.sparkSession
-    if exists(spark, folder):
+    if committed(spark, folder):
         return
     attempt = f"{attempts.rstrip('/')}/{folder.rstrip('/').rsplit('/', 1)[-1]}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(attempt)
     fs, target = _fs_and_path(spark, folder)
     _, source = _fs_and_path(spark, attempt)
     fs.mkdirs(target.getParent())
-    if not fs.rename(source, target) and not exists(spark, folder):
+    if fs.exists(target) and not fs.rename(target, _fs_and_path(spark, f"{attempt}-unfinished")[1]):
+        raise OSError(f"could not set the unfinished {folder} aside")
+    if not fs.rename(source, target):
         raise OSError(f"could not commit {attempt} as {folder}")
+    fs.create(_fs_and_path(spark, f"{folder.rstrip('/')}/_COMMITTED")[1]).close()

@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tandem.config import FLEET, FleetTopics
 from tandem.functions.codec import wrap_int32
 from tandem.operators.offsets import CHECKPOINT_TUPLE
-from tandem.session import bounded_broadcast
 from tandem.streaming.files import write_once
 from tandem.streaming.processors import (
     CHANGELOG_SCHEMA,
@@ -91,13 +90,13 @@ def start_sequencer(
 # ------------------------------------------------------------------ the join
 
 
-def salt_hints(fanout_stats: DataFrame, keys_per_salt: int = 100_000, max_salts: int = 64) -> DataFrame:
+def salt_hints(fanout_stats: DataFrame, keys_per_salt: int = 100_000) -> DataFrame:
     """Per-fk salt counts from fk_fanout_stats: one salt per `keys_per_salt` left keys.
 
     Only fks that need more than one salt are listed; the table has one row
     per such fk. Salt counts must stay fixed for the life of a checkpoint.
     """
-    n = F.least(F.ceil(F.col("left_keys") / F.lit(keys_per_salt)), F.lit(max_salts)).cast("int")
+    n = F.ceil(F.col("left_keys") / F.lit(keys_per_salt)).cast("int")
     return fanout_stats.select("fk", n.alias("salts")).filter(F.col("salts") > 1)
 
 
@@ -105,13 +104,12 @@ def salted_history(history: DataFrame, salts: int | DataFrame) -> DataFrame:
     """Tag left rows with salt hash(key) mod S; copy right rows to every salt.
 
     S is `salts` for every fk, or per fk from a (fk, salts) table such as
-    `salt_hints` (fks not listed get one salt); the table is broadcast
-    behind a size check.
+    `salt_hints` (fks not listed get one salt).
     """
     if isinstance(salts, int):
         n = F.lit(salts)
     else:
-        hints = bounded_broadcast(salts.select("fk", F.col("salts").cast("int").alias("_salts")))
+        hints = salts.select("fk", F.col("salts").cast("int").alias("_salts"))
         history = history.join(hints, on="fk", how="left")
         n = F.coalesce(F.col("_salts"), F.lit(1))
     salt = F.when(F.col("side") == "L", F.array(F.pmod(F.xxhash64("key"), n).cast("int"))).otherwise(

@@ -22,3 +22,10 @@ def test_a_failed_attempt_does_not_block_the_retry(spark):
     os.makedirs(f"{root}/attempts/b1-deadbeef/_temporary")
     write_once(spark.range(3), f"{root}/table/b1", f"{root}/attempts")
     assert spark.read.parquet(f"{root}/table/*").count() == 3
+
+
+def test_a_half_moved_folder_is_written_anew(spark):
+    root = tempfile.mkdtemp(prefix="once-")
+    spark.range(25).write.parquet(f"{root}/table/b1")  # what an interrupted copy left behind
+    write_once(spark.range(100), f"{root}/table/b1", f"{root}/attempts")
+    assert spark.read.parquet(f"{root}/table/b1").count() == 100

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tandem.functions.codec import int32_from_bytes
+from tandem.operators.records import approx_distinct_keys, write_records
 from tandem.operators.reference_sql import reference_sql
 from tandem.plans import fleet, jobs
 from tests.compare import assert_same_rows, duck_connection
@@ -56,6 +59,45 @@ def test_merging_a_day_twice_changes_nothing(spark, data_dir):
     assert sorted(first.collect()) == sorted(again.collect())
 
 
+def test_merging_a_day_again_at_its_own_version(spark):
+    table = tempfile.mkdtemp(prefix="view-") + "/view"
+    changes = spark.createDataFrame([("k", "old", 1), ("k", "new", 2)], "key STRING, result STRING, seq BIGINT")
+    for _ in range(2):
+        assert [tuple(r) for r in jobs.merge_view(table, changes, 1).collect()] == [("k", "new", 2)]
+
+
+def test_sink_keeps_each_key_in_order_within_one_partition(spark):
+    path = tempfile.mkdtemp(prefix="sink-") + "/records"
+    rows = spark.range(4000).selectExpr("CAST(IF(id % 3 = 0, id % 50, 7) AS STRING) AS k", "id AS seq")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        write_records(rows.selectExpr("CAST(k AS BINARY) AS key", "CAST(CAST(seq AS STRING) AS BINARY) AS value", "'t' AS topic", "seq"), path)
+    finally:
+        spark.conf.unset(coalesce)
+    places, seen = {}, {}
+    for folder in sorted(os.listdir(path)):
+        for file in sorted(f for f in glob.glob(f"{path}/{folder}/part-*")):
+            for key, value in zip(*pq.ParquetFile(file).read(["key", "value"]).to_pydict().values()):
+                places.setdefault(key, set()).add(folder)
+                seen.setdefault(key, []).append(int(value))
+    assert sum(map(len, seen.values())) == 4000
+    assert all(len(p) == 1 for p in places.values())
+    assert all(s == sorted(s) for s in seen.values())
+
+
+def test_topics_with_null_keys_only_are_counted(spark):
+    records = spark.createDataFrame([("a", bytearray(b"x")), ("b", None)], "topic STRING, key BINARY")
+    assert {tuple(r) for r in approx_distinct_keys(records).collect()} == {("a", 1.0), ("b", 0.0)}
+
+
+def test_bad_records_are_stored(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="bad-") + "/out"
+    folder = os.path.join(data_dir, "odd")
+    assert_same_rows(jobs.bad_records(spark, folder, out=out), duck_connection(folder), reference_sql("bad_records"))
+    assert spark.read.parquet(f"{out}/quarantine").count() > 0
+
+
 def test_published_seed_reads_back_as_left_table(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     out = tempfile.mkdtemp(prefix="seed-") + "/out"
