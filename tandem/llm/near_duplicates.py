@@ -15,9 +15,8 @@ full sets.
 Large groups of copies would give pairs by the square of their size. Equal sets
 are therefore one node. In every posting list, all members are first compared
 with one of them; those that are linked so are one component, and pairs within
-a component need no comparison. What is left are pairs across components: first
-each set with its best match, then all others. No link between components is
-lost.
+a component need no comparison. What is left are pairs across components, which
+are all compared, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -41,6 +39,8 @@ _ORDER_BITS = 20
 _BLOCK = 4096
 _FILTER_BITS = 23
 _CELLS = 1 << 22
+_CELL_TEXTS = 256
+_COLUMNS = 4096
 _RNG = np.random.default_rng(11)
 _FACTORS = _RNG.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _RNG.integers(1, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -145,6 +145,21 @@ def post_signatures(sets: DataFrame, matches: int) -> DataFrame:
     return sets.select("id", "signature").mapInPandas(post, "key long, id long, coordinate byte, posted long")
 
 
+def _whole_cells(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """Rows sorted by `keys`, cut between cells only, with the row numbers of each cell."""
+    held = None  # the last cell of a batch may go on in the next
+    for batch in chain(batches, [None]):
+        rows = held if batch is None else batch if held is None else pd.concat([held, batch])
+        if rows is None or not len(rows):
+            continue
+        cell = rows[keys].to_numpy()
+        edges = np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1
+        whole = len(rows) if batch is None else edges[-1] if len(edges) else 0
+        held = rows.iloc[whole:]
+        if whole:
+            yield rows.iloc[:whole], np.split(np.arange(whole), edges[edges < whole])
+
+
 def _hub_pairs(postings: DataFrame, signatures: DataFrame, matches: int) -> DataFrame:
     """Each member of a posting list with the smallest member."""
     hubs = postings.groupBy("key").agg(F.min("id").alias("a"))
@@ -155,8 +170,8 @@ def _hub_pairs(postings: DataFrame, signatures: DataFrame, matches: int) -> Data
     return pairs.join(right, "b").join(left, "a").where(equal >= matches).select("a", "b")
 
 
-def _pairs_across(postings: DataFrame, signatures: DataFrame, roots: DataFrame, matches: int, best: bool) -> DataFrame:
-    """Pairs of a posting list in different components that match often enough; with `best`, one for each member.
+def _pairs_across(postings: DataFrame, signatures: DataFrame, roots: DataFrame, matches: int) -> DataFrame:
+    """Pairs of a posting list in different components that match often enough.
 
     In each list, the members outside the largest component are compared with
     all members, in cells of at most _BLOCK by _BLOCK.
@@ -180,33 +195,23 @@ def _pairs_across(postings: DataFrame, signatures: DataFrame, roots: DataFrame,
     cells = asking.unionByName(asked).join(signatures, "id")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None  # the last cell of a batch may go on in the next
-        for batch in chain(batches, [None]):
-            rows = held if batch is None else batch if held is None else pd.concat([held, batch])
-            if rows is None or not len(rows):
-                continue
-            cell = rows[["key", "x", "y"]].to_numpy()
-            edges = np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1
-            whole = len(rows) if batch is None else edges[-1] if len(edges) else 0
-            held = rows.iloc[whole:]
-            if whole:
-                ids, root, asks = (rows[c].to_numpy()[:whole] for c in ("id", "root", "asks"))
-                values = np.stack(rows["signature"].to_numpy()[:whole])
-                cells = np.split(np.arange(whole), edges[edges < whole])
-                at, posted = rows["coordinate"].to_numpy()[:whole], rows["posted"].to_numpy()[:whole].view(np.uint64)
-                found = [_match(ids[c], root[c], asks[c].astype(bool), values[c], at[c[0]], posted[c], matches, best) for c in cells]
-                pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-                yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+        for rows, cells in _whole_cells(batches, ["key", "x", "y"]):
+            ids, root, asks, at = (rows[c].to_numpy() for c in ("id", "root", "asks", "coordinate"))
+            posted = rows["posted"].to_numpy().view(np.uint64)
+            values = np.stack(rows["signature"].to_numpy())
+            found = [_match(ids[c], root[c], asks[c].astype(bool), values[c], at[c[0]], posted[c], matches) for c in cells]
+            pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
     cells = cells.select("x", "y", "asks", "signature", *kept).repartition("key", "x", "y")
     return cells.sortWithinPartitions("key", "x", "y").mapInPandas(run, "a long, b long").distinct()
 
 
-def _match(ids: np.ndarray, root: np.ndarray, asks: np.ndarray, values: np.ndarray, at: int, posted: np.ndarray, matches: int, best: bool) -> np.ndarray:
+def _match(ids: np.ndarray, root: np.ndarray, asks: np.ndarray, values: np.ndarray, at: int, posted: np.ndarray, matches: int) -> np.ndarray:
     """Pairs of an asking and another member of a cell, smaller id first, as two rows.
 
-    Sets can meet in many posting lists. Without `best`, a pair is given only
-    in that of the first coordinate they share and have both posted.
+    Sets can meet in many posting lists. A pair is given only in that of the
+    first coordinate they share and have both posted.
     """
     a, b = np.flatnonzero(asks), np.flatnonzero(~asks)
     found = [np.zeros((2, 0), np.int64)]
@@ -220,18 +225,13 @@ def _match(ids: np.ndarray, root: np.ndarray, asks: np.ndarray, values: np.ndarr
             for c in range(COORDINATES):
                 equal += values[some, c][:, None] == values[b, c]
         equal[root[some][:, None] == root[b]] = 0
-        if best:
-            top = equal.argmax(axis=1)
-            x = np.flatnonzero(equal[np.arange(len(some)), top] >= matches)
-            y = top[x]
-        else:
-            x, y = np.nonzero(equal >= matches)
-            first = np.zeros(len(x), bool)
-            for j in range(0, len(x), 1 << 16):
-                u, w = some[x[j : j + (1 << 16)]], b[y[j : j + (1 << 16)]]
-                both = (posted[u] & posted[w])[:, None] >> np.arange(COORDINATES, dtype=np.uint64) & np.uint64(1)
-                first[j : j + (1 << 16)] = ((values[u] == values[w]) & (both == 1)).argmax(axis=1) == at
-            x, y = x[first], y[first]
+        x, y = np.nonzero(equal >= matches)
+        first = np.zeros(len(x), bool)
+        for j in range(0, len(x), 1 << 16):
+            u, w = some[x[j : j + (1 << 16)]], b[y[j : j + (1 << 16)]]
+            both = (posted[u] & posted[w])[:, None] >> np.arange(COORDINATES, dtype=np.uint64) & np.uint64(1)
+            first[j : j + (1 << 16)] = ((values[u] == values[w]) & (both == 1)).argmax(axis=1) == at
+        x, y = x[first], y[first]
         found.append(np.sort(np.stack([ids[some[x]], ids[b[y]]]), axis=0))
     return np.concatenate(found, axis=1)
 
@@ -259,10 +259,26 @@ def _place(ids: pd.Series) -> np.ndarray:
     return (mix(ids.to_numpy(np.int64).view(np.uint64)) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, settings: Settings) -> DataFrame:
+def _cells(pairs: DataFrame) -> DataFrame:
+    """The pairs with a cell for each, so that pairs of one family meet in few cells.
+
+    A document is placed under the smallest of its partners, where large
+    families are split into blocks. A cell holds the pairs of two blocks, so a
+    text moves once for each block that it has partners in, not for each
+    partner, and a cell never has more than about 2 * _CELL_TEXTS texts.
+    """
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+    family = ends.groupBy("id").agg(F.min(F.least("a", "b")).alias("family"))
+    blocks = family.groupBy("family").agg(F.ceil(F.count("*") / _CELL_TEXTS).alias("blocks"))
+    place = family.join(blocks, "family").select("id", F.xxhash64("family", F.pmod(F.xxhash64("id"), "blocks")).alias("place"))
+    placed = pairs.join(place.toDF("a", "pa"), "a").join(place.toDF("b", "pb"), "b")
+    return placed.select(F.xxhash64(F.least("pa", "pb"), F.greatest("pa", "pb")).alias("cell"), "a", "b")
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, settings: Settings, folder: str) -> DataFrame:
     """The pairs (a, b) whose full sets have enough of their union in common; pairs must be stored.
 
-    Only texts of documents in a pair are moved.
+    Only texts of documents in a pair are moved. folder: a new shared folder for the cells.
     """
     seen = _seen(pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
@@ -271,20 +287,52 @@ def confirm(pairs: DataFrame, docs: DataFrame, settings: Settings) -> DataFrame:
         place = _place(ids)
         return pd.Series(seen[place >> 3] >> (7 - (place & 7)) & 1 == 1)
 
-    texts = docs.where("doc_id is not null").select("doc_id", "text").where(wanted("doc_id"))
-    left, right = texts.toDF("a", "ta"), texts.toDF("b", "tb")
+    _cells(pairs).write.parquet(folder)
+    cells = docs.sparkSession.read.schema("cell long, a long, b long").parquet(folder)
+    members = cells.select("cell", F.explode(F.array("a", "b")).alias("a")).distinct()
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("a"), "text").where(wanted("a"))
+    texts = members.join(texts, "a").select("cell", F.lit(False).alias("is_pair"), "a", F.col("a").alias("b"), "text")
+    rows = texts.unionByName(cells.select("cell", F.lit(True).alias("is_pair"), "a", "b", F.lit(None).cast("string").alias("text")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = lru_cache(maxsize=64)(lambda text: shingles(text, settings.words))
-        for batch in batches:
-            keep = []
-            for ta, tb in zip(batch["ta"], batch["tb"]):
-                x, y = known(ta), shingles(tb, settings.words)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= settings.percent * (len(x) + len(y) - both))
-            yield batch.loc[np.array(keep, bool), ["a", "b"]]
-
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long")
+        for rows, cells in _whole_cells(batches, ["cell"]):
+            is_pair, a, b, text = (rows[c].to_numpy() for c in ("is_pair", "a", "b", "text"))
+            found = [np.zeros((2, 0), np.int64)]
+            for cell in cells:
+                pairs, texts = cell[is_pair[cell].astype(bool)], cell[~is_pair[cell].astype(bool)]
+                linked = _alike([shingles(t, settings.words) for t in text[texts]], settings.percent)
+                # Rows can share an id: a pair is linked if any of their texts are.
+                ids, row = np.unique(a[texts], return_inverse=True)
+                by_id = np.zeros((len(ids), len(ids)), bool)
+                x, y = np.nonzero(linked)
+                by_id[row[x], row[y]] = True
+                keep = pairs[by_id[np.searchsorted(ids, a[pairs]), np.searchsorted(ids, b[pairs])]]
+                found.append(np.stack([a[keep], b[keep]]))
+            yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b"])
+
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInPandas(run, "a long, b long")
+
+
+def _alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each two of the sets, whether they have at least `percent` of their union in common.
+
+    Common members are counted for all sets at once, as a product of 0-1 matrices with a column for each
+    member that several sets have, some columns at a time.
+    """
+    sizes = np.array([len(x) for x in sets], np.int64)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for low in range(0, column[-1] + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + _COLUMNS]))
+        has = np.zeros((len(sets), min(_COLUMNS, column[-1] + 1 - low)), np.float32)
+        has[owner[part], column[part] - low] = 1
+        common += (has @ has.T).astype(np.int64)
+    return (common > 0) & (100 * common >= percent * (sizes[:, None] + sizes - common))
 
 
 def find_near_duplicates(docs: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:
@@ -315,13 +363,12 @@ def find_near_duplicates(docs: DataFrame, folder: str, settings: Settings = Sett
     signatures = signatures.select("id", "signature")
 
     def link(name: str, pairs: DataFrame) -> DataFrame:
-        return stored(confirm(stored(pairs, f"pairs-{name}"), docs, settings), f"links-{name}")
+        return stored(confirm(stored(pairs, f"pairs-{name}"), docs, settings, f"{folder}/cells-{name}"), f"links-{name}")
 
     links = link("hub", _hub_pairs(postings, signatures, settings.matches))
     roots = connected_components(links, f"{folder}/roots-hub")
-    for name, best in (("best", True), ("rest", False)):
-        links = roots.toDF("a", "b").unionByName(link(name, _pairs_across(postings, signatures, roots, settings.matches, best)))
-        roots = connected_components(links, f"{folder}/roots-{name}")
+    links = roots.toDF("a", "b").unionByName(link("rest", _pairs_across(postings, signatures, roots, settings.matches)))
+    roots = connected_components(links, f"{folder}/roots")
 
     member = stored(distinct.select("set_id", "id").join(roots, F.col("id") == F.col("node"), "left").select("set_id", F.coalesce("root", "id").alias("root")), "members")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
