@@ -8,8 +8,8 @@ the level above, to the siblings there.
 A source with a budget of b tokens and a supply of n is read in epochs: whole
 ones while b lasts, then the first documents of one more, up to the tokens
 left. Each epoch has its own order, a seeded hash of the documents, so the
-first documents are those below a cut. The cut is found from sums over narrow
-bins of the hash and the rows of one bin; no source is ever sorted as a whole.
+first documents are those below a cut. The cut is found from sums over ranges
+of the hash, each time within the range before; no source is sorted as a whole.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEVELS = ["domain", "language", "origin"]
-_BIN_BITS = 16
+_STEPS, _STEP_BITS = 4, 8  # ranges are split in so many steps, into 2^bits each
 
 
 @dataclass(frozen=True)
@@ -114,13 +114,21 @@ def mix(docs: DataFrame, targets: Targets, folder: str, tokens: float | None = N
     budgets = spark.read.parquet(f"{folder}/budgets")
 
     place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed), "whole"), 1)
-    placed = rows.join(budgets, LEVELS).withColumn("place", place).withColumn("bin", F.shiftright("place", 63 - _BIN_BITS))
-    before = Window.partitionBy(*LEVELS).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = placed.groupBy(*LEVELS, "rest", "bin").agg(F.sum("n_tokens").alias("n"))
-    bins = bins.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    last = bins.where("before <= rest and before + n > rest").select(*LEVELS, "bin", "before")
+    placed = rows.join(budgets, LEVELS).withColumn("place", place)
+    # Narrow down the place where a leaf's rest runs out, so that no task sorts all rows of a leaf.
+    found = budgets.select(*LEVELS, F.lit(0).cast("long").alias("range"), F.lit(0).cast("long").alias("before"))
+    for step in range(1, _STEPS + 1):
+        shift = 63 - step * _STEP_BITS
+        inside = placed.withColumn("range", F.shiftright("place", shift + _STEP_BITS)).join(found, [*LEVELS, "range"])
+        parts = inside.groupBy(*LEVELS, "rest", "before", F.shiftright("place", shift).alias("range")).agg(F.sum("n_tokens").alias("n"))
+        upto = Window.partitionBy(*LEVELS).orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
+        parts = parts.withColumn("upto", F.col("before") + F.sum("n").over(upto))
+        last = parts.where("upto - n <= rest and upto > rest").select(*LEVELS, "range", (F.col("upto") - F.col("n")).alias("before"))
+        last.write.parquet(f"{folder}/range-{step}")
+        found = spark.read.parquet(f"{folder}/range-{step}")
     within = Window.partitionBy(*LEVELS).orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
-    over = placed.join(last, [*LEVELS, "bin"]).withColumn("sum", F.col("before") + F.sum("n_tokens").over(within))
+    over = placed.withColumn("range", F.shiftright("place", shift)).join(found, [*LEVELS, "range"])
+    over = over.withColumn("sum", F.col("before") + F.sum("n_tokens").over(within))
     cuts = over.where("sum > rest").groupBy(*LEVELS).agg(F.min("place").alias("cut"))
     budgets.join(cuts, LEVELS, "left").write.parquet(f"{folder}/cuts")
 
