@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEVELS = ["domain", "language", "origin"]
-_STEPS, _STEP_BITS = 4, 8  # ranges are split in so many steps, into 2^bits each
+_STEPS, _STEP_BITS = 2, 8  # ranges are split in so many steps, into 2^bits each
 
 
 @dataclass(frozen=True)
