@@ -10,7 +10,11 @@ among c coordinates must share one of any c - m + 1 of them, so only so many
 are posted: the rarest, in one order for all sets, so that passages which many
 documents share are skipped. Collisions lead to candidates, their matches are
 counted over the whole signatures, and those with enough are confirmed on the
-full sets.
+full sets. Each set also has a parity map: a bit for each of PARITY_BITS hash
+values, set if an odd number of members have it. Two maps never differ in more
+bits than the sets differ in members, so pairs whose maps differ too much
+cannot be linked and need no confirmation. This spares most of the pairs in
+large families of texts that are nearly, but not quite, alike enough.
 
 Large groups of copies would give pairs by the square of their size. Equal sets
 are therefore one node. In every posting list, all members are first compared
@@ -35,6 +39,7 @@ from tandem.llm.components import connected_components
 from tandem.llm.word_hashes import mix, word_hashes
 
 COORDINATES = 64
+PARITY_BITS = 2048
 _ORDER_BITS = 20
 _BLOCK = 4096
 _FILTER_BITS = 23
@@ -75,8 +80,14 @@ def signature(found: np.ndarray) -> np.ndarray:
     return low.astype(np.uint32)
 
 
+def parity_map(found: np.ndarray) -> np.ndarray:
+    """For each of PARITY_BITS hash values, whether an odd number of a set's members have it, as 64-bit integers."""
+    place = (found >> np.uint64(64 - PARITY_BITS.bit_length() + 1)).astype(np.int64)
+    return np.packbits(np.bincount(place, minlength=PARITY_BITS) & 1).view(np.int64)
+
+
 def sign_documents(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets) and the signature, null without words."""
+    """doc_id, n_shingles, set_id (equal for equal sets), the signature and the parity map, null without words."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -84,14 +95,15 @@ def sign_documents(docs: DataFrame, words: int) -> DataFrame:
             for text in batch["text"]:
                 found = shingles(text, words)
                 if len(found):
-                    rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), signature(found).view(np.int32)))
+                    rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), signature(found).view(np.int32), parity_map(found)))
                 else:
-                    rows.append((0, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature"])
+                    rows.append((0, None, None, None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature", "parity"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, set_id binary, signature array<int>")
+    schema = "doc_id long, n_shingles long, set_id binary, signature array<int>, parity array<long>"
+    return docs.select("doc_id", "text").mapInPandas(run, schema)
 
 
 def _keys(signatures: pd.Series) -> np.ndarray:
@@ -160,17 +172,24 @@ def _whole_cells(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[t
             yield rows.iloc[:whole], np.split(np.arange(whole), edges[edges < whole])
 
 
-def _hub_pairs(postings: DataFrame, signatures: DataFrame, matches: int) -> DataFrame:
+def _hub_pairs(postings: DataFrame, signatures: DataFrame, settings: Settings) -> DataFrame:
     """Each member of a posting list with the smallest member."""
     hubs = postings.groupBy("key").agg(F.min("id").alias("a"))
     pairs = postings.join(hubs, "key").where("id > a").select("a", F.col("id").alias("b")).distinct()
-    left = signatures.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
-    right = signatures.select(F.col("id").alias("b"), F.col("signature").alias("sb"))
+    left = signatures.toDF("a", "sa", "pa", "na")
+    right = signatures.toDF("b", "sb", "pb", "nb")
     equal = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda same: same))
-    return pairs.join(right, "b").join(left, "a").where(equal >= matches).select("a", "b")
+    differ = F.aggregate(F.zip_with("pa", "pb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    near = (equal >= settings.matches) & _may_link(differ, F.col("na") + F.col("nb"), settings.percent)
+    return pairs.join(right, "b").join(left, "a").where(near).select("a", "b")
+
 
+def _may_link(differ, sizes, percent: int):
+    """Whether sets that differ in at least `differ` members, with `sizes` members in all, can be linked."""
+    return differ * (100 + percent) <= sizes * (100 - percent)
 
-def _pairs_across(postings: DataFrame, signatures: DataFrame, roots: DataFrame, matches: int) -> DataFrame:
+
+def _pairs_across(postings: DataFrame, signatures: DataFrame, roots: DataFrame, settings: Settings) -> DataFrame:
     """Pairs of a posting list in different components that match often enough.
 
     In each list, the members outside the largest component are compared with
@@ -198,17 +217,31 @@ def _pairs_across(postings: DataFrame, signatures: DataFrame, roots: DataFrame,
         for rows, cells in _whole_cells(batches, ["key", "x", "y"]):
             ids, root, asks, at = (rows[c].to_numpy() for c in ("id", "root", "asks", "coordinate"))
             posted = rows["posted"].to_numpy().view(np.uint64)
-            values = np.stack(rows["signature"].to_numpy())
-            found = [_match(ids[c], root[c], asks[c].astype(bool), values[c], at[c[0]], posted[c], matches) for c in cells]
+            values, parity = (np.stack(rows[c].to_numpy()) for c in ("signature", "parity"))
+            sizes = rows["n_shingles"].to_numpy()
+            found = []
+            for c in cells:
+                x, y = _match(root[c], asks[c].astype(bool), values[c], at[c[0]], posted[c], settings.matches)
+                near = _may_link(_differing(parity[c], x, y), sizes[c][x] + sizes[c][y], settings.percent)
+                found.append(np.sort(np.stack([ids[c][x[near]], ids[c][y[near]]]), axis=0))
             pairs = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
-    cells = cells.select("x", "y", "asks", "signature", *kept).repartition("key", "x", "y")
+    cells = cells.select("x", "y", "asks", "signature", "parity", "n_shingles", *kept).repartition("key", "x", "y")
     return cells.sortWithinPartitions("key", "x", "y").mapInPandas(run, "a long, b long").distinct()
 
 
-def _match(ids: np.ndarray, root: np.ndarray, asks: np.ndarray, values: np.ndarray, at: int, posted: np.ndarray, matches: int) -> np.ndarray:
-    """Pairs of an asking and another member of a cell, smaller id first, as two rows.
+def _differing(parity: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """In how many bits the parity maps of each pair of rows differ."""
+    out = np.zeros(len(x), np.int64)
+    for i in range(0, len(x), 1 << 16):
+        part = slice(i, i + (1 << 16))
+        out[part] = np.bitwise_count(parity.view(np.uint64)[x[part]] ^ parity.view(np.uint64)[y[part]]).sum(axis=1)
+    return out
+
+
+def _match(root: np.ndarray, asks: np.ndarray, values: np.ndarray, at: int, posted: np.ndarray, matches: int) -> np.ndarray:
+    """Pairs of an asking and another member of a cell, by their row numbers, as two rows.
 
     Sets can meet in many posting lists. A pair is given only in that of the
     first coordinate they share and have both posted.
@@ -232,7 +265,7 @@ def _match(ids: np.ndarray, root: np.ndarray, asks: np.ndarray, values: np.ndarr
             both = (posted[u] & posted[w])[:, None] >> np.arange(COORDINATES, dtype=np.uint64) & np.uint64(1)
             first[j : j + (1 << 16)] = ((values[u] == values[w]) & (both == 1)).argmax(axis=1) == at
         x, y = x[first], y[first]
-        found.append(np.sort(np.stack([ids[some[x]], ids[b[y]]]), axis=0))
+        found.append(np.stack([some[x], b[y]]))
     return np.concatenate(found, axis=1)
 
 
@@ -354,20 +387,20 @@ def find_near_duplicates(docs: DataFrame, folder: str, settings: Settings = Sett
 
     signed = stored(sign_documents(docs, settings.words), "signed")
     linked = signed.where("doc_id is not null and set_id is not null")
-    distinct = linked.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
-    signatures = stored(distinct.select("id", "signature", "set_id"), "signatures")
+    distinct = linked.groupBy("set_id").agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("signature", "parity", "n_shingles")])
+    signatures = stored(distinct, "signatures")
 
     postings = post_signatures(signatures, settings.matches)
     shared = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     postings = stored(postings.join(shared, "key", "left_semi"), "postings")
-    signatures = signatures.select("id", "signature")
+    signatures = signatures.select("id", "signature", "parity", "n_shingles")
 
     def link(name: str, pairs: DataFrame) -> DataFrame:
         return stored(confirm(stored(pairs, f"pairs-{name}"), docs, settings, f"{folder}/cells-{name}"), f"links-{name}")
 
-    links = link("hub", _hub_pairs(postings, signatures, settings.matches))
+    links = link("hub", _hub_pairs(postings, signatures, settings))
     roots = connected_components(links, f"{folder}/roots-hub")
-    links = roots.toDF("a", "b").unionByName(link("rest", _pairs_across(postings, signatures, roots, settings.matches)))
+    links = roots.toDF("a", "b").unionByName(link("rest", _pairs_across(postings, signatures, roots, settings)))
     roots = connected_components(links, f"{folder}/roots")
 
     member = stored(distinct.select("set_id", "id").join(roots, F.col("id") == F.col("node"), "left").select("set_id", F.coalesce("root", "id").alias("root")), "members")
