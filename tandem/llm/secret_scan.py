@@ -40,8 +40,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+# What follows the heading of a private key. Possessive repeats keep Java from recursing on long keys.
+_TO_END = r"(?:[^-]|-(?!----(?:BEGIN|END)))*+-----END [A-Z ]*PRIVATE KEY-----"
+# Without an END line: the headers of an encrypted key, then long runs of base64, and shorter ones that start a line
+# (whose end may be written as \n) and are no word of a sentence.
+_HEADERS = r"(?:[ \t\r\n\\]++(?:r\\)?+n?+(?:Proc-Type|DEK-Info):[ ]?[^ \t\r\n\\]++)*+"
+_LONG_RUN = r"[ \t\r\n\\\"'>#]++(?:r\\)?+[A-Za-z0-9+/=]{20,}+"
+_SHORT_LINE = r"[ \t\"']*+(?:\\r)?+(?:\\(?=n)|\r?\n)[ \t\"'>#]*+(?![A-Za-z]++[,.:;!?]?[ \t]++[^ \t\r\n])[A-Za-z0-9+/=]++"
+
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_TO_END}|{_HEADERS}(?:{_LONG_RUN}|{_SHORT_LINE})*+)"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("forge_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
