@@ -1,21 +1,22 @@
-"""Scoring texts with a Katz backoff model of word pairs.
+"""Scoring texts with a Katz backoff model of word sequences.
 
-A word is predicted from the word before it. Pairs that occur in the training
-texts have their relative frequency, discounted by Good-Turing; what the
-discounts free is spread over all other words in proportion to their own
-probability, with a weight for each context that makes its probabilities add up
-to exactly one. Single words are discounted likewise, and what that frees is the
-probability of an unknown word.
+A word is predicted from the words before it, up to `order` - 1 of them.
+Sequences that occur in the training texts have their relative frequency,
+discounted by Good-Turing; what the discounts free is spread over all other
+words in proportion to their probability after one word less, with a weight for
+each context that makes its probabilities add up to exactly one. Single words
+are discounted likewise, and what that frees is the probability of an unknown
+word.
 
 Counts live in tables partitioned by the hash of what they count, so no word,
 however frequent, is gathered in one task. Texts stay where they are: they are
 read in blocks, the same ones each time. A block asks a table once for each
-distinct key and stores the answers in a folder of its own. Three rounds do:
+distinct key and stores the answers in a folder of its own. The rounds are:
 
-1. words: counts of single words;
-2. pairs: counts of pairs; one block is named the owner of each pair;
-3. contexts: for each context, over the pairs that occur after it: how many
-   occur once, twice and so on, and the probability of their second words.
+1. counts of the sequences of every length; one block is named the owner of each;
+2. for each length from two, the contexts: how often each occurs and, over the
+   words that occur after it, their discounted counts and their probabilities
+   after one word less.
 """
 
 from __future__ import annotations
@@ -39,6 +40,16 @@ _OWNER = np.uint32(1 << 31)
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+@dataclass
+class Level:
+    """Sequences of one length: what comes before the last word at each place, as a hash, and the distinct sequences."""
+
+    before: np.ndarray
+    keys: np.ndarray
+    place: np.ndarray  # one of each sequence
+    at: np.ndarray  # the sequence at each place
+
+
 @dataclass
 class Block:
     """Some neighbouring texts of one file: their words' hashes, each text closed by END."""
@@ -50,17 +61,17 @@ class Block:
     words: np.ndarray
 
     def __post_init__(self):
-        before = np.concatenate([[END], self.words[:-1]])
-        before[self.starts[:-1]] = END
-        self.before = before
         self.learn = np.repeat(self.train, np.diff(self.starts))
-        self.keys, self.word_at = np.unique(self.words, return_inverse=True)
-        self.context_at = np.concatenate([[0], self.word_at[:-1]])
-        self.context_at[self.starts[:-1]] = np.searchsorted(self.keys, END)
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of the distinct pairs, one place of each, and the pair at each place."""
-        return np.unique(mix(self.before * np.uint64(0x9FB21C651E98DF25) + self.words), return_index=True, return_inverse=True)
+    def levels(self, order: int) -> list[Level]:
+        """The sequences of each length up to `order` that end at each place; none reaches beyond the start of its text."""
+        found, out = self.words, [Level(np.zeros(0, np.uint64), *np.unique(self.words, return_index=True, return_inverse=True))]
+        for length in range(2, order + 1):
+            before = np.concatenate([[END], found[:-1]])
+            before[self.starts[:-1]] = END
+            found = mix(before * np.uint64(0x9FB21C651E98DF25) + self.words)
+            out.append(Level(before, *np.unique(found, return_index=True, return_inverse=True)))
+        return out
 
 
 def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Block]:
@@ -96,15 +107,16 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-Ask = Callable[[Block], tuple[np.ndarray, list[np.ndarray]]]
+Ask = Callable[[Block], list[tuple[np.ndarray, list[np.ndarray]]]]
 
 
-def exchange(docs: DataFrame, ask: Ask, kinds: list[str], path: str) -> list[int]:
+def exchange(docs: DataFrame, ask: Ask, kinds: list[str], path: str, tables: int = 1) -> list[list[int]]:
     """Add up numbers by key over all blocks, and store every block's totals under `path`.
 
-    ask: the distinct keys of a block, ascending, and for each of `kinds`
-    (numpy types) a number for each key. Returns statistics of the first
-    totals: their sum, how many are above zero, and how many are 1, 2 and so on.
+    ask: for each of `tables`, the distinct keys of a block, ascending, and for
+    each of `kinds` (numpy types) a number for each key. Returns statistics of
+    the first totals of each table: their sum, how many are above zero, and how
+    many are 1, 2 and so on.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -113,14 +125,15 @@ def exchange(docs: DataFrame, ask: Ask, kinds: list[str], path: str) -> list[int
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(batches):
-            keys, numbers = ask(block)
-            part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(int)
-            edges = np.searchsorted(part, np.arange(parts + 1))
-            rows = [
-                (p, block.name, keys[a:b].tobytes(), *(_pack(n[a:b]) for n in numbers))
-                for p, (a, b) in enumerate(zip(edges, edges[1:]))
-                if a < b
-            ]
+            rows = []
+            for table, (keys, numbers) in enumerate(ask(block)):
+                part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(int)
+                edges = np.searchsorted(part, np.arange(parts + 1))
+                rows += [
+                    (table * parts + p, block.name, keys[a:b].tobytes(), *(_pack(n[a:b]) for n in numbers))
+                    for p, (a, b) in enumerate(zip(edges, edges[1:]))
+                    if a < b
+                ]
             yield pd.DataFrame(rows, columns=["part", "block", "keys", *values])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
@@ -142,12 +155,15 @@ def exchange(docs: DataFrame, ask: Ask, kinds: list[str], path: str) -> list[int
     sent = docs.mapInPandas(send, f"part int, block string, keys binary, {columns}")
     totals = sent.groupBy("part").applyInPandas(add_up, f"part int, block string, {columns}, stats array<long>")
     totals.repartition("block").sortWithinPartitions("block", "part").write.partitionBy("block").parquet(path)
-    found = spark.read.schema("stats array<long>").parquet(path).select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col").alias("n")).orderBy("pos").collect()
-    return [r["n"] for r in found] or [0] * (CUTOFF + 3)
+    stats = spark.read.schema("part int, stats array<long>").parquet(path).select(F.expr(f"part div {parts}").alias("table"), F.posexplode("stats"))
+    out = [[0] * (CUTOFF + 3) for _ in range(tables)]
+    for r in stats.groupBy("table", "pos").agg(F.sum("col").alias("n")).collect():
+        out[r["table"]][r["pos"]] = r["n"]
+    return out
 
 
 def answers(path: str, block: Block, kinds: list[str]) -> list[np.ndarray]:
-    """The totals stored for a block, in the order of the keys it asked for."""
+    """The totals stored for a block, in the order of the keys it asked for, table by table."""
     from pyarrow import fs
     from pyarrow import parquet as pq
 
@@ -178,12 +194,12 @@ def _kept(counts: np.ndarray, keep: np.ndarray) -> np.ndarray:
     return counts * keep[np.minimum(counts, CUTOFF + 1).astype(int)]
 
 
-def score_documents(docs: DataFrame, learn: Column, folder: str) -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column, folder: str, order: int = 3) -> DataFrame:
     """Score every whole text by a model learnt from the rows where `learn` holds.
 
     docs: doc_id and text, read straight from files, for every round reads it
     again; other columns are ignored. folder: a new shared folder for the
-    tables. Words are runs of characters other than ASCII white space, A-Z as
+    tables. order: the most words in a sequence that is counted. Words are runs of characters other than ASCII white space, A-Z as
     a-z; the end of a text is one more token. Returns one row per row of
     `docs`: doc_id, held_out (not learnt from), n_tokens, n_known (tokens that
     occur in the training texts), train_tokens, base_score (log10 probability
@@ -194,59 +210,63 @@ def score_documents(docs: DataFrame, learn: Column, folder: str) -> DataFrame:
     docs = docs.select(
         "doc_id", "text", F.coalesce(learn, F.lit(False)).alias("train"), F.input_file_name().alias("file"), F.input_file_block_start().alias("start")
     )
-    words, pairs, contexts = (f"{folder}/{name}" for name in ("words", "pairs", "contexts"))
-
-    def ask_words(block: Block):
-        return block.keys, [np.bincount(block.word_at, block.learn, len(block.keys)).astype(np.uint32)]
+    def ask_counts(block: Block):
+        return [(x.keys, [np.bincount(x.at, block.learn, len(x.keys)).astype(np.uint32)]) for x in block.levels(order)]
 
-    n, v, *by_count = exchange(docs, ask_words, ["u4"], words)
-    keep = discounts(by_count)
+    stats = exchange(docs, ask_counts, ["u4"], f"{folder}/counts", order)
+    keep = [discounts(by_count) for _, _, *by_count in stats]
+    n, v, *by_count = stats[0]
     # What the discounts leave for an unknown word.
-    freed = sum((1 - keep[r]) * r * by_count[r - 1] for r in range(1, CUTOFF + 1)) / n if n else 1.0
-
-    def single(counts: np.ndarray) -> np.ndarray:
-        return np.where(counts > 0, _kept(counts, keep) / max(n, 1), freed or 1 / (n + 1))
-
-    def word_counts(block: Block) -> np.ndarray:
-        return answers(words, block, ["u4"])[0] & ~_OWNER
-
-    def ask_pairs(block: Block):
-        keys, _, at = block.pairs()
-        return keys, [np.bincount(at, block.learn, len(keys)).astype(np.uint32)]
-
-    _, _, *pairs_by_count = exchange(docs, ask_pairs, ["u4"], pairs)
-    keep_pairs = discounts(pairs_by_count)
-
-    def ask_contexts(block: Block):
-        """For each word as a context: over the pairs this block owns, their discounted counts and second words."""
-        _, place, _ = block.pairs()
-        answer = answers(pairs, block, ["u4"])[0]
-        counts = answer & ~_OWNER
-        mine = (answer >= _OWNER) & (counts > 0)
-        context, second = block.context_at[place[mine]], block.word_at[place[mine]]
-        size = len(block.keys)
-        taken = np.bincount(context, _kept(counts[mine], keep_pairs), size)
-        likely = np.bincount(context, single(word_counts(block))[second], size)
-        return block.keys, [np.zeros(size, np.uint32), taken.astype("f8"), likely.astype("f8")]
-
-    exchange(docs, ask_contexts, ["u4", "f8", "f8"], contexts)
+    freed = sum((1 - keep[0][r]) * r * by_count[r - 1] for r in range(1, CUTOFF + 1)) / n if n else 1.0
+
+    def counted(block: Block, levels: list[Level]) -> list[np.ndarray]:
+        """For each length, how often each sequence occurs, with _OWNER."""
+        edges = np.cumsum([0, *(len(x.keys) for x in levels)])
+        answer = answers(f"{folder}/counts", block, ["u4"])[0]
+        return [answer[a:b] for a, b in zip(edges, edges[1:])]
+
+    def chances(block: Block, levels: list[Level], answer: list[np.ndarray]) -> np.ndarray:
+        """The probability of the word at each place, by sequences as long as those of the last level."""
+        counts = answer[0] & ~_OWNER
+        p = np.where(counts > 0, _kept(counts, keep[0]) / max(n, 1), freed or 1 / (n + 1))[levels[0].at]
+        for i, level in enumerate(levels[1:], 1):
+            total, taken, likely = answers(f"{folder}/contexts-{i}", block, ["u4", "f8", "f8"])
+            total = total & ~_OWNER
+            # Where no word after a context is rare enough for a discount, one more occurrence is left to all other words.
+            size = np.maximum(total + (total - taken < 1e-6), 1)
+            weight = np.where(total > 0, (1 - taken / size) / np.maximum(1 - likely, 1e-12), 1.0)
+            _, context_at = np.unique(level.before, return_inverse=True)
+            kept = _kept(answer[i] & ~_OWNER, keep[i])[level.at]
+            p = np.where(kept > 0, kept / size[context_at], weight[context_at] * p)
+        return p
+
+    def ask_contexts(i: int) -> Ask:
+        def ask(block: Block):
+            """For each context: over the sequences this block owns, their counts, discounted counts and probabilities after one word less."""
+            levels = block.levels(i + 1)
+            answer = counted(block, levels)
+            counts = answer[i] & ~_OWNER
+            mine = (answer[i] >= _OWNER) & (counts > 0)
+            place, counts = levels[i].place[mine], counts[mine]
+            contexts, at = np.unique(levels[i].before, return_inverse=True)
+            add = lambda x: np.bincount(at[place], x, len(contexts))
+            shorter = chances(block, levels[:i], answer)[place]
+            return [(contexts, [add(counts).astype(np.uint32), add(_kept(counts, keep[i])), add(shorter)])]
+
+        return ask
+
+    for i in range(1, order):
+        exchange(docs, ask_contexts(i), ["u4", "f8", "f8"], f"{folder}/contexts-{i}")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(batches):
-            counts = word_counts(block).astype(float)
-            alone = np.log10(single(counts))
-            _, taken, likely = answers(contexts, block, ["u4", "f8", "f8"])
-            with np.errstate(divide="ignore", invalid="ignore"):
-                weight = np.where(counts > 0, (1 - taken / counts) / (1 - likely), 1.0)
-                weight = np.log10(np.maximum(weight, 1e-12))
-            _, _, at = block.pairs()
-            together = (answers(pairs, block, ["u4"])[0] & ~_OWNER)[at]
-            before = np.maximum(counts[block.context_at], 1)
-            found = np.log10(np.maximum(_kept(together, keep_pairs), 1e-12) / before)
-            p = np.where(together > 0, found, weight[block.context_at] + alone[block.word_at])
-            base = np.log10((counts + 0.5) / (n + 0.5 * (v + 1)))[block.word_at]
+            levels = block.levels(order)
+            answer = counted(block, levels)
+            p = np.log10(chances(block, levels, answer))
+            counts = (answer[0] & ~_OWNER).astype(float)
+            base = np.log10((counts + 0.5) / (n + 0.5 * (v + 1)))[levels[0].at]
             total = lambda x: np.add.reduceat(x, block.starts[:-1])
             out = pd.DataFrame({"doc_id": pd.Series(block.doc_ids, dtype="Int64"), "held_out": ~block.train, "n_tokens": np.diff(block.starts)})
-            yield out.assign(n_known=total((counts > 0).astype(int)[block.word_at]), train_tokens=n, base_score=total(base), score=total(p))
+            yield out.assign(n_known=total((counts > 0).astype(int)[levels[0].at]), train_tokens=n, base_score=total(base), score=total(p))
 
     return docs.mapInPandas(score, SCORED)
