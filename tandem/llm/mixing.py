@@ -7,8 +7,9 @@ the level above, to the siblings there.
 
 A source with a budget of b tokens and a supply of n is read in epochs: whole
 ones while b lasts, then the first documents of one more, up to the tokens
-left. Each epoch has its own order, a seeded hash of the documents, so the
-first documents are those below a cut. The cut is found from sums over ranges
+left. The document that crosses the budget is read if that brings the source
+nearer to it than stopping before. Each epoch has its own order, a seeded hash
+of the documents, so the first documents are those up to a cut. The cut is found from sums over ranges
 of the hash, each time within the range before; no source is sorted as a whole.
 """
 
@@ -126,13 +127,16 @@ def mix(docs: DataFrame, targets: Targets, folder: str, tokens: float | None = N
         last = parts.where("upto - n <= rest and upto > rest").select(*LEVELS, "range", (F.col("upto") - F.col("n")).alias("before"))
         last.write.parquet(f"{folder}/range-{step}")
         found = spark.read.parquet(f"{folder}/range-{step}")
-    within = Window.partitionBy(*LEVELS).orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*LEVELS).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     over = placed.withColumn("range", F.shiftright("place", shift)).join(found, [*LEVELS, "range"])
-    over = over.withColumn("sum", F.col("before") + F.sum("n_tokens").over(within))
-    cuts = over.where("sum > rest").groupBy(*LEVELS).agg(F.min("place").alias("cut"))
+    over = over.groupBy(*LEVELS, "rest", "before", "place").agg(F.sum("n_tokens").alias("n"))
+    over = over.withColumn("sum", F.col("before") + F.sum("n").over(within))
+    # The last place to read: that of the crossing document, or the one before it.
+    last = F.when(F.col("sum") - F.col("rest") < F.col("rest") - (F.col("sum") - F.col("n")), F.col("place")).otherwise(F.col("place") - 1)
+    cuts = over.where("sum > rest").groupBy(*LEVELS).agg(F.min_by(last, "place").alias("cut"))
     budgets.join(cuts, LEVELS, "left").write.parquet(f"{folder}/cuts")
 
     chosen = rows.join(spark.read.parquet(f"{folder}/cuts"), LEVELS)
-    copies = F.col("whole") + F.when((F.col("rest") > 0) & (place < F.coalesce("cut", F.lit((1 << 63) - 1))), 1).otherwise(0)
+    copies = F.col("whole") + F.when((F.col("rest") > 0) & (place <= F.coalesce("cut", F.lit((1 << 63) - 1))), 1).otherwise(0)
     copies = F.least(copies, F.lit(epochs))
     return chosen.select("doc_id", *LEVELS, "n_tokens", copies.alias("copies")).where("copies > 0")
