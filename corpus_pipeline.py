@@ -41,7 +41,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Thin out sources above their target weight; no document is repeated."""
     work = run_folder(spark, "mix")
     chosen = mixing.mix(docs, queries.MIX, work, share=MIXED_SHARE, epochs=1)
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    chosen = chosen.select(F.col("doc_id").alias("_id"), "language", "origin").distinct()
+    # Rows without doc_id, or with the same one, can be in several sources, of which not all are chosen.
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.coalesce("lang", F.lit("und")) == F.col("language"))
+    return docs.join(chosen, same & (F.coalesce("source", F.lit("unknown")) == F.col("origin")), "left_semi")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
