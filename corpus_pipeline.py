@@ -24,11 +24,22 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    """Keep one document of each group that shares four fifths of its five-word shingles.
+
+    Rows that share a doc_id, or have none, are told apart by their texts; of rows equal in both, one is kept.
+    """
     work = run_folder(spark, "near-duplicates")
-    found = near_duplicates.find_near_duplicates(docs, work)
-    found.where("not kept").select("doc_id").write.parquet(f"{work}/dropped")
-    return docs.join(spark.read.parquet(f"{work}/dropped"), "doc_id", "left_anti").select(docs.columns)
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null")
+    shared.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_shared")).write.parquet(f"{work}/shared-ids")
+    columns = docs.columns
+    docs = docs.join(spark.read.parquet(f"{work}/shared-ids"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    # Above 2^62, so that a document with an id of its own is kept rather than one without.
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    docs = docs.withColumn("_key", F.when(F.col("_shared"), hashed).otherwise(F.col("doc_id")))
+    found = near_duplicates.find_near_duplicates(docs.select(F.col("_key").alias("doc_id"), "text"), work)
+    found.where("not kept").select(F.col("doc_id").alias("_key")).write.parquet(f"{work}/dropped")
+    once = docs.where("_shared is null").unionByName(docs.where("_shared").dropDuplicates(["_key"]))
+    return once.join(spark.read.parquet(f"{work}/dropped"), "_key", "left_anti").select(columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
