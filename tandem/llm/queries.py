@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tandem.llm import (
     bpe_automaton,
+    decontamination,
     fingerprints,
     katz,
     language_id,
@@ -120,3 +121,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share at least 85 % of their three-word shingles."""
     settings = near_duplicate.Settings(words=3, percent=85, matches=40)
     return near_duplicate.find_near_duplicates(table(spark, folder, "documents"), run_folder(spark, "near-duplicates"), settings)
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in benchmark items, ten words at a time."""
+    docs, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    return decontamination.find_contamination(docs, benchmark, run_folder(spark, "decontamination"))
