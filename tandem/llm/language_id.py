@@ -28,6 +28,7 @@ from tandem.llm.sampling import sample_by_value
 
 UNDETERMINED = "und"
 BUCKET_BITS = 17
+_AT_ONCE = 1 << 18  # subwords of a text whose scores are looked up together
 _LETTER = regex.compile(r"\p{L}")
 # Bytes outside a-z and below 128 separate words.
 _WORD_BYTES = np.full(256, 32, np.uint32)
@@ -58,7 +59,8 @@ class LanguageModel:
         if not text or not self.languages or not _LETTER.search(text):
             return UNDETERMINED, 0.0
         found = subwords(text)
-        p = _softmax(self.scores[found].mean(axis=0, dtype=np.float64)[None] if len(found) else np.zeros((1, len(self.languages))))[0]
+        parts = (self.scores[found[i : i + _AT_ONCE]].sum(axis=0, dtype=np.float64) for i in range(0, len(found), _AT_ONCE))
+        p = _softmax((sum(parts, np.zeros(len(self.languages))) / max(1, len(found)))[None])[0]
         best = int(p.argmax())
         return self.languages[best], float(p[best])
 

@@ -94,6 +94,7 @@ def train(docs: DataFrame, labels: DataFrame, per_grade: int = 5000) -> GradeMod
     """Fit on about `per_grade` labelled documents of each grade.
 
     labels: doc_id, quality and toxic (0 or 1 each); rows with a null in them are left out.
+    Without any, the model knows no difference and gives every text the top grade.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,7 +105,8 @@ def train(docs: DataFrame, labels: DataFrame, per_grade: int = 5000) -> GradeMod
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, GRADES - 1)
     graded = labels.select("doc_id", grade.alias("grade")).where("grade is not null and doc_id is not null")
     chosen = sample_by_value(graded.dropDuplicates(["doc_id"]), "grade", per_grade)
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id")
+    # A few ids for each grade, whatever the size of the corpus.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = sample.mapInPandas(read, "grade int, buckets binary").toPandas()
     return fit([np.frombuffer(b, "i4") for b in rows["buckets"]], rows["grade"].to_numpy(int))
 
