@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,25 +25,49 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/_COMMITTED")
 
 
-def write_once(df: DataFrame, folder: str, attempts: str) -> None:
+def write_once(df: DataFrame, folder: str, attempts: str, partition_by: Sequence[str] = ()) -> None:
     """Write `df` to `folder` exactly once, even when a micro-batch runs again.
 
-    Each attempt writes to a fresh folder under `attempts` (outside every
-    path readers glob), is renamed to `folder`, and then gets the marker
-    `_COMMITTED`. Where a rename is a copy, it can stop half-way; a folder
-    without the marker is therefore set aside under `attempts` and written
-    anew. An attempt that finds the marker writes nothing.
+    An attempt writes to a fresh folder under `attempts`, outside every path
+    that readers list, and is then chosen by an empty file beside it. Only now
+    its files move to `folder`, one by one and under the same names, followed
+    by the marker `_COMMITTED`. After a stop at any point, a chosen attempt is
+    moved to its end and nothing is written anew, so a stream that follows the
+    folder meets each file once. What lies in `folder` without a chosen attempt
+    is set aside.
     """
     spark = df.sparkSession
     if committed(spark, folder):
         return
-    attempt = f"{attempts.rstrip('/')}/{folder.rstrip('/').rsplit('/', 1)[-1]}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(attempt)
+    name = "-".join(folder.rstrip("/").split("/")[-3:])
+    attempts = attempts.rstrip("/")
     fs, target = _fs_and_path(spark, folder)
-    _, source = _fs_and_path(spark, attempt)
-    fs.mkdirs(target.getParent())
-    if fs.exists(target) and not fs.rename(target, _fs_and_path(spark, f"{attempt}-unfinished")[1]):
-        raise OSError(f"could not set the unfinished {folder} aside")
-    if not fs.rename(source, target):
-        raise OSError(f"could not commit {attempt} as {folder}")
-    fs.create(_fs_and_path(spark, f"{folder.rstrip('/')}/_COMMITTED")[1]).close()
+    path = lambda text: _fs_and_path(spark, text)[1]
+    chosen = fs.globStatus(path(f"{attempts}/{name}.*.chosen")) or []
+    if len(chosen):
+        attempt = f"{attempts}/{chosen[0].getPath().getName().removesuffix('.chosen')}"
+    else:
+        attempt = f"{attempts}/{name}.{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(attempt)
+        if fs.exists(target) and not fs.rename(target, path(f"{attempt}-unfinished")):
+            raise OSError(f"could not set the unfinished {folder} aside")
+        fs.create(path(f"{attempt}.chosen")).close()
+    _move_files(spark, attempt, folder)
+    fs.create(path(f"{folder.rstrip('/')}/_COMMITTED")).close()
+
+
+def _move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files below `source` to the same places below `target`, but for those that are there already."""
+    fs, root = _fs_and_path(spark, source)
+    base = fs.getFileStatus(root).getPath().toString()
+    found, files = fs.listFiles(root, True), []
+    while found.hasNext():
+        files.append(found.next().getPath())
+    for file in sorted(files, key=lambda f: f.toString()):
+        if file.getName().startswith(("_", ".")):
+            continue
+        place = _fs_and_path(spark, f"{target.rstrip('/')}{file.toString()[len(base):]}")[1]
+        if not fs.exists(place):
+            fs.mkdirs(place.getParent())
+            if not fs.rename(file, place):
+                raise OSError(f"could not move {file.toString()} to {place.toString()}")
