@@ -44,6 +44,42 @@ def read_positions(spark: SparkSession, folder: str) -> tuple[DataFrame | None,
     return spark.read.parquet(f"{folder}/partitions"), int(counts.seq_count), int(counts.pos_count)
 
 
+def start_offsets(records: DataFrame, committed: DataFrame, reset: str = "latest") -> DataFrame:
+    """The offset at which a consumer group starts, for every topic partition.
+
+    committed: (topic, partition, committed_offset), the group's positions. A
+    partition without one starts at its end with reset 'latest', so none of its
+    present records is read, and at its first record with 'earliest'. A
+    position on a partition without records counts as well. Returns topic,
+    partition, start_offset and has_position.
+    """
+    if reset not in ("latest", "earliest"):
+        raise ValueError("reset must be 'latest' or 'earliest'")
+    edge = F.max("offset") + 1 if reset == "latest" else F.min("offset")
+    edges = records.groupBy("topic", "partition").agg(edge.alias("_edge"))
+    joined = edges.join(committed.select("topic", "partition", "committed_offset"), ["topic", "partition"], "full")
+    return joined.select(
+        "topic",
+        "partition",
+        F.coalesce("committed_offset", "_edge").alias("start_offset"),
+        F.col("committed_offset").isNotNull().alias("has_position"),
+    )
+
+
+def positions_at(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Source positions just before `starts`: arrival times go on from the records that are left out."""
+    joined = records.select("topic", "partition", "offset", "timestamp").join(starts, ["topic", "partition"], "right")
+    skipped = F.when(F.col("offset") < F.col("start_offset"), F.col("timestamp"))
+    return joined.groupBy("topic", "partition", (F.col("start_offset") - 1).alias("last_offset")).agg(F.max(skipped).alias("arrival_max"))
+
+
+def store_positions(spark: SparkSession, folder: str, partitions: DataFrame, seq_count: int = 0, pos_count: int = 0) -> None:
+    """Store (topic, partition, last_offset, arrival_max) and the counts, for a run to go on from."""
+    attempts = f"{folder.rstrip('/')}-attempts"
+    write_once(partitions.select("topic", "partition", "last_offset", "arrival_max"), f"{folder}/partitions", attempts)
+    write_once(spark.createDataFrame([(seq_count, pos_count)], COUNTS_DDL), f"{folder}/counts", attempts)
+
+
 def write_positions(
     spark: SparkSession,
     folder: str,
@@ -61,6 +97,4 @@ def write_positions(
             seen.select("topic", "partition"), on=["topic", "partition"], how="left_anti"
         )
         seen = seen.unionByName(kept)
-    attempts = f"{folder.rstrip('/')}-attempts"
-    write_once(seen, f"{folder}/partitions", attempts)
-    write_once(spark.createDataFrame([(seq_count, pos_count)], COUNTS_DDL), f"{folder}/counts", attempts)
+    store_positions(spark, folder, seen, seq_count, pos_count)

@@ -62,6 +62,16 @@ def sink_records(changelog: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def in_output_order(records: DataFrame, partitions: int) -> DataFrame:
+    """Place records by key into output partitions (`out_partition`), each key's in order of `seq`.
+
+    Files follow each other in order; several tasks write a partition, so a hot key has no single writer.
+    """
+    place = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
+    order = ["out_partition", "key", "seq"]
+    return records.withColumn("out_partition", place).repartitionByRange(*order).sortWithinPartitions(*order).drop("seq")
+
+
 def write_records(out: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Write wire records to a Kafka topic or a folder, at least once.
 
@@ -78,10 +88,7 @@ def write_records(out: DataFrame, path: str, fmt: str = "parquet", options: dict
         return
     writer = out.write
     if "seq" in out.columns:
-        place = F.pmod(F.xxhash64("key"), F.lit(shuffle_partitions(out.sparkSession))).cast("int")
-        order = ["out_partition", "key", "seq"]
-        placed = out.withColumn("out_partition", place).repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = placed.drop("seq").write.partitionBy("out_partition")
+        writer = in_output_order(out, shuffle_partitions(out.sparkSession)).write.partitionBy("out_partition")
     writer.mode("errorifexists").format(fmt).options(**(options or {})).save(path)
 
 
@@ -181,6 +188,7 @@ __all__ = [
     "encode_int_records",
     "encode_text_records",
     "hot_keys",
+    "in_output_order",
     "late_records",
     "partition_offsets",
     "publish_records",

@@ -71,3 +71,15 @@ def _move_files(spark: SparkSession, source: str, target: str) -> None:
             fs.mkdirs(place.getParent())
             if not fs.rename(file, place):
                 raise OSError(f"could not move {file.toString()} to {place.toString()}")
+
+
+def batch_folder(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/b{batch_id:012d}"
+
+
+def keep_setting(wanted: DataFrame, folder: str, attempts: str) -> None:
+    """Store a small table that must stay the same for as long as a stream's state lives; refuse another one."""
+    write_once(wanted, folder, attempts)
+    stored = wanted.sparkSession.read.schema(wanted.schema).parquet(folder)
+    if not stored.exceptAll(wanted).isEmpty() or not wanted.exceptAll(stored).isEmpty():
+        raise ValueError(f"{folder} holds other settings than those given; start with a new checkpoint to change them")

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tandem.config import FLEET, FleetTopics
 from tandem.functions.codec import wrap_int32
 from tandem.operators.offsets import CHECKPOINT_TUPLE
-from tandem.streaming.files import write_once
+from tandem.streaming.files import batch_folder, keep_setting, write_once
 from tandem.streaming.processors import (
     CHANGELOG_SCHEMA,
     FIRST_SEEN_SCHEMA,
@@ -35,7 +35,7 @@ from tandem.streaming.processors import (
     FkJoinProcessor,
     RunningSumProcessor,
 )
-from tandem.streaming.sequencer import COUNTER_SCHEMA, HISTORY_SCHEMA, Sequencer, batch_folder
+from tandem.streaming.sequencer import COUNTER_SCHEMA, FRONTIER, HISTORY_SCHEMA, Sequencer
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -138,18 +138,35 @@ def fk_join_query(
 
     Over a full history (root/history) it emits lookups and fan-outs; over
     the sequencer's compacted input (root/join_input) pass lookups=False, as
-    the sequencer has emitted the lookups (root/lookups).
+    the sequencer has emitted the lookups (root/lookups). The frontier rows
+    of that input are then passed on between the joined rows (see
+    tandem.streaming.publishing).
     """
-    rows = salted_history(_file_stream(spark, history, HISTORY_SCHEMA, files_per_batch), salts)
+    stream = _file_stream(spark, history, HISTORY_SCHEMA, files_per_batch)
+    rows = salted_history(stream.filter(F.col("side") != FRONTIER), salts)
     grouped = rows.select("fk", "salt", "seq", "side", "partition", "offset", "key", "value").groupBy("fk", "salt")
     init = initial_state.groupBy("fk", "salt") if initial_state is not None else None
-    return grouped.transformWithStateInPandas(
+    joined = grouped.transformWithStateInPandas(
         statefulProcessor=FkJoinProcessor(lookups),
         outputStructType=CHANGELOG_SCHEMA,
         outputMode="Append",
         timeMode="None",
         initialState=init,
     )
+    if lookups:
+        return joined
+    frontier = stream.filter(F.col("side") == FRONTIER).select(
+        F.col("side").alias("trigger_side"),
+        F.col("partition").alias("trigger_partition"),
+        F.col("offset").alias("trigger_offset"),
+        "seq",
+        "key",
+        "fk",
+        F.col("value").alias("left_value"),
+        F.lit(None).cast("int").alias("right_value"),
+        F.lit(None).cast("string").alias("result"),
+    )
+    return joined.unionByName(frontier)
 
 
 def start_fk_join(
@@ -163,7 +180,13 @@ def start_fk_join(
     trigger: dict | None = None,
     lookups: bool = True,
 ) -> StreamingQuery:
-    """Start the join, appending joined rows to the parquet folder `out`."""
+    """Start the join, appending joined rows to the parquet folder `out`.
+
+    The salts are stored beside the checkpoint; a restart with others is
+    refused, because it would look for keys in the wrong state.
+    """
+    fixed = spark.createDataFrame([(None, salts)], "fk string, salts int") if isinstance(salts, int) else salts.select("fk", F.col("salts").cast("int"))
+    keep_setting(fixed, f"{checkpoint.rstrip('/')}-salts", f"{checkpoint.rstrip('/')}-attempts")
     with rocksdb_state(spark):
         stream = fk_join_query(spark, history, salts, files_per_batch, initial_state, lookups)
         return (
@@ -332,7 +355,7 @@ def keyed_totals_table(spark: SparkSession, table: str) -> DataFrame:
 def joined_rows(spark: SparkSession, joined: str, lookups: str | None = None) -> DataFrame:
     """Everything the streaming join emitted: the stateful join's output folder
     and, when the sequencer emitted the lookups, its lookups folder."""
-    rows = spark.read.schema(CHANGELOG_SCHEMA).parquet(joined)
+    rows = spark.read.schema(CHANGELOG_SCHEMA).parquet(joined).filter(F.col("trigger_side") != FRONTIER)
     if lookups is not None:
         rows = rows.unionByName(spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{lookups.rstrip('/')}/*"))
     return rows
@@ -351,7 +374,7 @@ def start_result_view(
     reader = spark.readStream.schema(CHANGELOG_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    rows = reader.parquet(joined)
+    rows = reader.parquet(joined).filter(F.col("trigger_side") != FRONTIER)
     if lookups is not None:
         rows = rows.unionByName(_file_stream(spark, lookups, CHANGELOG_SCHEMA, files_per_batch))
     view = rows.groupBy("key").agg(
