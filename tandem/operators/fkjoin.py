@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tandem.functions.codec import compose_left_key, key_id, result_text
+from tandem.operators.lookups import normalised_key
 from tandem.operators.scan import BLOCK, neighbour, running_aggregates
 from tandem.session import block_rows
 
@@ -298,6 +299,47 @@ def left_state_growth(history: DataFrame) -> DataFrame:
     return days.withColumn("held_keys", F.sum("new_keys").over(so_far))
 
 
+def never_joined_updates(updates: DataFrame) -> DataFrame:
+    """Per fk, left updates that no joined row carries, because the next update of their key came before any right record.
+
+    Once an fk has a right record, every later update finds one, and so does
+    the last value that each key had at that moment. What is never joined are
+    thus a key's updates before the fk's first right record, but for the last;
+    or all of them, if there is no right record. wait_ms runs from the fk's
+    first left record to its first right one, and is negative if that came
+    first; NULL if there is none. Fks without such updates are left out.
+    """
+    first_right = updates.filter(F.col("side") == "R").groupBy("fk").agg(F.min("order_key").alias("_first_right"))
+    left = updates.filter(F.col("side") == "L").select("key", "fk", "order_key").join(first_right, "fk", "left")
+    per_key = left.groupBy("fk", "key").agg(
+        F.count("*").alias("updates"),
+        F.count_if(F.col("order_key") < F.col("_first_right")).alias("before"),
+        F.min("order_key").alias("_first"),
+        F.min("_first_right").alias("_first_right"),
+    )
+    dropped = F.when(F.col("_first_right").isNull(), F.col("updates")).otherwise(F.greatest(F.col("before") - 1, F.lit(0)))
+    per_fk = per_key.groupBy("fk").agg(
+        F.sum("updates").alias("left_updates"),
+        F.sum(dropped).alias("never_joined"),
+        (F.unix_micros(F.min("_first_right")["arrival_time"]) - F.unix_micros(F.min("_first")["arrival_time"])).alias("_wait"),
+    )
+    wait = F.expr("(_wait - pmod(_wait, 1000)) div 1000")
+    return per_fk.filter(F.col("never_joined") > 0).select("fk", "left_updates", "never_joined", wait.alias("wait_ms"))
+
+
+def near_miss_fks(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
+    """Fks without a right record whose text is a right key's but for case or surrounding white space.
+
+    left_keys: key and fk, right_keys: fk; repeats change nothing. left_keys
+    of the result counts the distinct left keys that wait under the fk.
+    """
+    rights = right_keys.select("fk").distinct()
+    held = left_keys.distinct().groupBy("fk").agg(F.count("*").alias("left_keys"))
+    unmatched = held.join(rights, "fk", "left_anti").withColumn("_alike", normalised_key("fk"))
+    alike = rights.select(F.col("fk").alias("right_key"), normalised_key("fk").alias("_alike"))
+    return unmatched.join(alike, "_alike").select("fk", "right_key", "left_keys")
+
+
 def multi_fk_ids(updates: DataFrame) -> DataFrame:
     """Ids (first key field) whose left keys carry two or more fks; each stays a live join row."""
     per_fk = (

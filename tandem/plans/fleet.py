@@ -124,6 +124,16 @@ def fk_fanout_stats(spark: SparkSession, folder: str, topics: FleetTopics = FLEE
     return J.fk_fanout_stats(history(spark, folder, topics))
 
 
+def never_joined_updates(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    return J.never_joined_updates(updates(spark, folder, topics))
+
+
+def near_miss_fks(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
+    rights = H.decoded_records(read_records(spark, table_path(folder, "topic_records"), [topics.right]), topics.left)
+    right_keys = rights.filter(F.col("error").isNull()).select(F.col("key_text").alias("fk"))
+    return J.near_miss_fks(_left_keys(spark, folder, topics), right_keys)
+
+
 def multi_fk_ids(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
     return J.multi_fk_ids(updates(spark, folder, topics))
 
@@ -308,3 +318,13 @@ def lookup_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     return L.lookup_misses(_requests(spark, folder), result_view(spark, folder))
+
+
+def lookup_latency_view(spark: SparkSession, folder: str, topics: FleetTopics = FLEET, period_s: int = 60) -> DataFrame:
+    """How stale the published view was for each request. Only the requested keys' joined rows are built."""
+    requests = _requests(spark, folder)
+    merged = history(spark, folder, topics)
+    left = merged.filter(F.col("side") == "L").join(requests.select("key").distinct(), "key", "left_semi")
+    changes = J.fk_join_changelog(left.unionByName(merged.filter(F.col("side") == "R")))
+    dated = changes.select("key", "seq").join(merged.select("seq", "arrival_time"), "seq")
+    return L.lookup_staleness(requests, dated, period_s)

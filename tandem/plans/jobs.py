@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tandem.config import FLEET, JOIN_GROUP, PRIMARY_CLUSTER, FleetTopics
 from tandem.functions.codec import int32_to_bytes
+from tandem.operators import failover as X
 from tandem.operators import fkjoin as J
 from tandem.operators import history as H
 from tandem.operators import lookups as L
@@ -222,6 +223,21 @@ def failover_offsets_job(
     return O.with_topic_minimum(translated).select("topic", "partition", "resume_offset", "topic_min_offset")
 
 
+def failover_loss_job(spark: SparkSession, folder: str, source_cluster: str = PRIMARY_CLUSTER, out: str | None = None) -> DataFrame:
+    """What each consumer group would lose by resuming on the mirror, per partition.
+
+    Writes `positions` (each group's latest checkpoint) and `lost` (the
+    records to send again, with their raw bytes); returns the counts.
+    """
+    base = _folder(spark, "failover-loss", out)
+    checkpoints = read_checkpoints(spark, fleet.table_path(folder, "mirror_checkpoints"))
+    latest = store(X.latest_checkpoints(checkpoints, source_cluster), f"{base}/positions")
+    unread = X.unread_records(read_records(spark, fleet.table_path(folder, "topic_records")), latest, source_cluster)
+    readable = X.readable_records(read_records(spark, fleet.table_path(folder, "mirror_records")), latest)
+    lost = store(X.lost_records(unread, readable), f"{base}/lost")
+    return X.failover_loss(latest, unread, readable, lost)
+
+
 # ------------------------------------------------------------------ lookups
 
 

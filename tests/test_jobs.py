@@ -23,6 +23,7 @@ JOBS = [
     "publish_table",
     "running_sum_job",
     "failover_offsets_job",
+    "failover_loss_job",
     "key_lookup_job",
     "result_view_merge",
 ]

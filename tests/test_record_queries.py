@@ -37,6 +37,7 @@ QUERIES = [
     "lookup_one_key",
     "lookup_hit_rate",
     "lookup_misses",
+    "lookup_latency_view",
 ]
 
 
