@@ -17,6 +17,7 @@ translated offsets) are written as one folder of changed rows per micro-batch;
 
 from __future__ import annotations
 
+import datetime as dt
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -231,6 +232,28 @@ def read_join_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     return left.unionByName(right)
 
 
+def join_state_size(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """How many left keys the join holds per fk and salt, and the bytes of their stored keys and values.
+
+    Read from the checkpoint. One row per fk: fk, left_keys, and salts, an
+    entry (salt, left_keys, bytes) for each salt that holds any of them. Bytes
+    are those of the texts and integers; the state store adds its own overhead.
+    """
+    held = spark.read.format("statestore").option("stateVarName", "lhs").load(checkpoint)
+    size = F.octet_length("key.fk") + F.octet_length("user_map_key.key") + 8  # salt and value take 4 bytes each
+    per_salt = held.groupBy("key.fk", "key.salt").agg(F.count("*").alias("left_keys"), F.sum(size).cast("long").alias("bytes"))
+    entry = F.struct("salt", "left_keys", "bytes")
+    return per_salt.groupBy("fk").agg(F.sum("left_keys").alias("left_keys"), F.sort_array(F.collect_list(entry)).alias("salts"))
+
+
+def run_seconds(first: StreamingQuery, last: StreamingQuery) -> float:
+    """Seconds from the start of one finished query to the last commit of another, by their own progress reports."""
+    began = dt.datetime.fromisoformat(first.recentProgress[0]["timestamp"])
+    report = last.recentProgress[-1]
+    ended = dt.datetime.fromisoformat(report["timestamp"]) + dt.timedelta(milliseconds=report["durationMs"]["triggerExecution"])
+    return (ended - began).total_seconds()
+
+
 # ------------------------------------------------------------------ totals and first arrivals
 
 
