@@ -97,7 +97,8 @@ def result_view(snapshot: DataFrame) -> DataFrame:
 def join_scan(history: DataFrame, with_last_right: bool = True) -> DataFrame:
     """History rows with, per fk and up to each row: `rc`, the number of right
     records, and (unless with_last_right is False) `last_right`, the latest
-    right record as struct(seq, value)."""
+    right record as struct(seq, value). `rights` is the number of all right
+    records of the fk."""
     flagged = history.select(
         "seq",
         "side",
@@ -109,7 +110,7 @@ def join_scan(history: DataFrame, with_last_right: bool = True) -> DataFrame:
         (F.col("side") == "R").cast("bigint").alias("_is_right"),
         F.when(F.col("side") == "R", F.struct("seq", "value")).alias("_right"),
     )
-    aggs = {"rc": ("sum", "_is_right")}
+    aggs = {"rc": ("sum", "_is_right"), "rights": ("whole", "_is_right")}
     if with_last_right:
         aggs["last_right"] = ("max", "_right")
     scanned = running_aggregates(flagged, ["fk"], "seq", aggs, block_rows(history.sparkSession))
@@ -134,15 +135,9 @@ def _left_spans(scanned: DataFrame) -> DataFrame:
     """Per left version: `lo`, the right versions before it, and `hi`, the right
     versions before its successor (or the fk's last version). Version lo is the
     version its own arrival looks up; versions lo+1 .. hi fan out to it."""
-    rows = block_rows(scanned.sparkSession)
-    left = scanned.filter(F.col("side") == "L").select(
-        "key", "fk", "value", "seq", "partition", "offset", F.col("rc").alias("lo"), F.col("rc").alias("rc_next")
-    )
-    nxt = neighbour(left, ["key"], "seq", ["rc_next"], "_next", rows, "next").drop(BLOCK, "rc_next")
-    inner = nxt.filter(F.col("_next").isNotNull()).withColumn("hi", F.col("_next.rc_next")).drop("_next")
-    totals = scanned.filter(F.col("side") == "R").groupBy("fk").agg(F.count(F.lit(1)).alias("hi"))
-    last = nxt.filter(F.col("_next").isNull()).drop("_next").join(totals, on="fk", how="inner")
-    return inner.unionByName(last)
+    left = scanned.filter(F.col("side") == "L").select("key", "fk", "value", "seq", "partition", "offset", F.col("rc").alias("lo"), "rc", "rights")
+    following = neighbour(left, ["key"], "seq", ["rc"], "_next", block_rows(scanned.sparkSession), "next")
+    return following.withColumn("hi", F.coalesce("_next.rc", "rights")).drop(BLOCK, "rc", "rights", "_next")
 
 
 def _emissions(scanned: DataFrame, lookups: bool = True, fanouts: bool = True) -> DataFrame:

@@ -1,13 +1,15 @@
 """Ordered scans that stay parallel under skew.
 
 A running total, a running maximum or "the previous row" per key is a window
-ordered within the key. Spark runs each window partition in one task, so a key
-holding a third of the rows would put a third of the data in one task. These
-helpers split every key into blocks of consecutive order values
-(`order div block_rows`), run the window per (key, block), and add a carry from
-the key's earlier blocks, computed over a table with one row per (key, block).
-The hot key then costs one window task per block plus a per-key pass over its
-block summaries, which is `rows / block_rows` long.
+ordered within the key. Spark runs each key in one task, so a key holding a
+third of the rows would put a third of the data in one task. These helpers
+first count the rows of each key. Keys of ordinary size get a plain window. A
+longer one is cut into blocks of consecutive order values; the window runs per
+block, and a carry from the key's earlier blocks is added, computed over a table
+with one row per block of a long key. That table has at most
+`2 * rows / block_rows` rows, however many keys there are.
+
+Rows that already have a block column (see `with_block`) keep their blocks.
 
 The order column must be unique within a key and integral (a position such as
 an offset or a history sequence number), and key columns must not be NULL.
@@ -26,12 +28,15 @@ from pyspark.sql import functions as F
 from tandem.session import require_checkpoint_dir, shuffle_partitions
 
 BLOCK = "_block"
+# Beyond this number of long keys, their table is joined like any other instead of being sent to every task.
+_MOST_SENT = 200_000
 
 _COMBINE = {
     "sum": lambda local, carry: local + F.coalesce(carry, F.lit(0)),
     "max": lambda local, carry: F.greatest(local, carry),
 }
-_AGG = {"sum": F.sum, "max": F.max}
+_COMBINE["whole"] = _COMBINE["sum"]
+_AGG = {"sum": F.sum, "max": F.max, "whole": F.sum}
 
 
 def with_block(df: DataFrame, order: str, block_rows: int) -> DataFrame:
@@ -41,6 +46,25 @@ def with_block(df: DataFrame, order: str, block_rows: int) -> DataFrame:
     return df.withColumn(BLOCK, F.expr(f"`{order}` div {int(block_rows)}"))
 
 
+def cut_long_keys(df: DataFrame, by: Sequence[str], order: str, block_rows: int) -> DataFrame:
+    """Add the block column for keys with more than `block_rows` rows; it is NULL for all others.
+
+    A key's blocks are equally wide and hold `block_rows` rows on average. If
+    no key is that long, `df` is returned as it is. Counts the rows at once.
+    """
+    if BLOCK in df.columns:
+        return df
+    require_checkpoint_dir(df.sparkSession)
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_from"), F.max(order).alias("_to"))
+    width = F.ceil((F.col("_to") - F.col("_from") + 1) * F.lit(float(block_rows)) / F.col("_n")).alias("_width")
+    long = sizes.filter(F.col("_n") > block_rows).select(*by, "_from", width).checkpoint()
+    n = long.count()
+    if not n:
+        return df
+    tagged = df.join(F.broadcast(long) if n <= _MOST_SENT else long, on=list(by), how="left")
+    return tagged.withColumn(BLOCK, F.expr(f"(`{order}` - _from) div _width")).drop("_from", "_width")
+
+
 def running_aggregates(
     df: DataFrame,
     by: Sequence[str],
@@ -51,29 +75,37 @@ def running_aggregates(
     """Inclusive running aggregates per `by` in `order` order.
 
     aggs maps an output column to (kind, input column or expression), kind
-    being 'sum' or 'max'. Both are associative, so a block's result combines
-    with the carry of earlier blocks. 'max' over a struct whose first field
-    is the order column gives "the latest such row so far".
+    being 'sum', 'max', or 'whole' for the sum over all of the key's rows. 'max'
+    over a struct whose first field is the order column gives "the latest such
+    row so far".
     """
     by = list(by)
-    d = with_block(df, order, block_rows)
+    d = cut_long_keys(df, by, order, block_rows)
+    blocks = [BLOCK] if BLOCK in d.columns else []
+    inside = Window.partitionBy(*by, *blocks)
+    so_far = inside.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for out, (_, expr) in aggs.items():
         d = d.withColumn(f"_in_{out}", F.col(expr) if isinstance(expr, str) else expr)
-    inside = Window.partitionBy(*by, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for out, (kind, _) in aggs.items():
-        d = d.withColumn(f"_loc_{out}", _AGG[kind](f"_in_{out}").over(inside))
-
-    blocks = d.groupBy(*by, BLOCK).agg(*[_AGG[kind](f"_in_{out}").alias(f"_blk_{out}") for out, (kind, _) in aggs.items()])
-    before = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select(
-        *by, BLOCK, *[_AGG[kind](f"_blk_{out}").over(before).alias(f"_carry_{out}") for out, (kind, _) in aggs.items()]
-    )
-
-    joined = d.join(carry, on=[*by, BLOCK], how="inner")
+        d = d.withColumn(f"_loc_{out}", _AGG[kind](f"_in_{out}").over(inside if kind == "whole" else so_far))
+    if blocks:
+        each = [_AGG[kind](f"_in_{out}").alias(f"_blk_{out}") for out, (kind, _) in aggs.items()]
+        before = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        others = lambda out: F.sum(f"_blk_{out}").over(Window.partitionBy(*by)) - F.col(f"_blk_{out}")
+        carry = d.filter(F.col(BLOCK).isNotNull()).groupBy(*by, BLOCK).agg(*each)
+        carry = carry.select(
+            *by,
+            BLOCK,
+            *[
+                (others(out) if kind == "whole" else _AGG[kind](f"_blk_{out}").over(before)).alias(f"_carry_{out}")
+                for out, (kind, _) in aggs.items()
+            ],
+        )
+        d = d.join(carry, on=[*by, BLOCK], how="left")
     for out, (kind, _) in aggs.items():
-        joined = joined.withColumn(out, _COMBINE[kind](F.col(f"_loc_{out}"), F.col(f"_carry_{out}")))
-    temps = [c for out in aggs for c in (f"_in_{out}", f"_loc_{out}", f"_carry_{out}")]
-    return joined.drop(*temps)
+        local = F.col(f"_loc_{out}")
+        d = d.withColumn(out, _COMBINE[kind](local, F.col(f"_carry_{out}")) if blocks else local)
+    return d.drop(*[f"{part}{out}" for out in aggs for part in ("_in_", "_loc_", "_carry_")])
 
 
 def neighbour(
@@ -91,22 +123,18 @@ def neighbour(
     a block's edge row takes the first (or last) row of the key's nearest
     non-empty block after (or before) it.
     """
+    if direction not in ("next", "previous"):
+        raise ValueError(f"direction must be 'next' or 'previous', not {direction!r}")
+    beside, edge = (F.lead, F.min_by) if direction == "next" else (F.lag, F.max_by)
     by = list(by)
-    d = with_block(df, order, block_rows)
+    d = cut_long_keys(df, by, order, block_rows)
     row = F.struct(*[F.col(c) for c in cols])
-    inside = Window.partitionBy(*by, BLOCK).orderBy(order)
-    across = Window.partitionBy(*by).orderBy(BLOCK)
-    if direction == "next":
-        d = d.withColumn("_local", F.lead(row).over(inside))
-        edges = d.groupBy(*by, BLOCK).agg(F.min_by(row, F.col(order)).alias("_edge"))
-        carry = edges.select(*by, BLOCK, F.lead("_edge").over(across).alias("_carry"))
-    elif direction == "previous":
-        d = d.withColumn("_local", F.lag(row).over(inside))
-        edges = d.groupBy(*by, BLOCK).agg(F.max_by(row, F.col(order)).alias("_edge"))
-        carry = edges.select(*by, BLOCK, F.lag("_edge").over(across).alias("_carry"))
-    else:
-        raise ValueError(f"direction must be 'next' or 'previous', not {direction!r}")
-    joined = d.join(carry, on=[*by, BLOCK], how="inner")
+    if BLOCK not in d.columns:
+        return d.withColumn(out, beside(row).over(Window.partitionBy(*by).orderBy(order)))
+    d = d.withColumn("_local", beside(row).over(Window.partitionBy(*by, BLOCK).orderBy(order)))
+    edges = d.filter(F.col(BLOCK).isNotNull()).groupBy(*by, BLOCK).agg(edge(row, F.col(order)).alias("_edge"))
+    carry = edges.select(*by, BLOCK, beside("_edge").over(Window.partitionBy(*by).orderBy(BLOCK)).alias("_carry"))
+    joined = d.join(carry, on=[*by, BLOCK], how="left")
     return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_local", "_carry")
 
 

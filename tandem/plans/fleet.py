@@ -2,7 +2,8 @@
 
 `folder` holds one parquet dataset per table: topic_records, committed_offsets,
 mirror_checkpoints and lookup_requests. Each function reads what it needs with
-the fixed schema and returns a lazy DataFrame; nothing runs until an action.
+the fixed schema and returns a DataFrame. Queries in history order sort and pin
+the history, and count long keys, when they are built; the rest runs on an action.
 Deployment parameters (topics, groups, clusters, cut times) are keyword
 arguments with the fleet's values as defaults.
 """
