@@ -101,6 +101,10 @@ class BpeAutomaton:
             else:
                 state = self._copied[state][1]
 
+    def forget(self) -> None:
+        """Free the entries of the transition table that were looked up so far."""
+        self._arcs.clear()
+
     def encode_word(self, word: bytes) -> list[int]:
         """Token ids of the accepted path through `word`."""
         step, longest, arcs = self._step, self._longest, self._arcs
@@ -156,6 +160,11 @@ class BpeCodec:
         self.encode = TextEncoder(vocabulary, self.automaton.encode_word)
         self.automaton.labels |= {i: content.encode() for content, i in self.encode.added.items()}
 
+    def forget(self) -> None:
+        """Free what was kept for speed only."""
+        self.encode.forget()
+        self.automaton.forget()
+
     def decode(self, packed: bytes) -> str:
         return self.automaton.decode(memoryview(packed).cast("I"))
 
@@ -188,5 +197,6 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep_ids: bool = False) -
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "ids"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64"))
             yield out if keep_ids else out.drop(columns="ids")
+        codec.forget()
 
     return docs.select("doc_id", "text").mapInPandas(run, ENCODED + ", ids binary" * keep_ids)

@@ -21,6 +21,11 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _SETTLED = "԰"
 # White space of the split pattern; \x1c-\x1f count as white space for Python only.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+# Parts of a text without runs of white space that start with a space. The split pattern always cuts after a whole
+# run of letters, and before letters that follow other characters; but an apostrophe may belong to what comes after
+# it, and of several white space characters the last one stands alone.
+_PART = re.compile(rf" ?[{_LATIN}]+(?![^\W\d_])| ?(?:[^\w ']*[^\w\s'])?[^\w '](?=[{_LATIN}])| ?[^ ]+")
 # A space after which more white space (or nothing) follows belongs to a longer run.
 _RUN = re.compile(r" (?:\s|\Z)")
 _LONGEST_KEPT = 64
@@ -38,21 +43,21 @@ def byte_characters() -> dict[str, int]:
 
 
 class _Known(dict):
-    """Ids of the pieces met so far, each behind `lead`.
+    """Ids of the pieces met so far.
 
     When `limit` pieces are held, they become the older generation; pieces met
     again return from it, and the others are forgotten with the next change.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], lead: str, limit: int):
+    def __init__(self, encode: Callable[[str], bytes], limit: int):
         super().__init__()
-        self.encode, self.lead, self.limit = encode, lead, limit
+        self.encode, self.limit = encode, limit
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
-            ids = self.encode(self.lead + piece)
+            ids = self.encode(piece)
         if len(piece) <= _LONGEST_KEPT:
             if len(self) >= self.limit:
                 self.older = dict(self)
@@ -78,18 +83,17 @@ class TextEncoder:
         names = sorted(map(re.escape, self.added), key=len, reverse=True)
         self._added = re.compile("(" + "|".join(names) + ")") if names else None
         self._presplit = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._words = _Known(self._encode_word, "", limit)
-        self._plain = _Known(self._encode_piece, "", limit // 8)
-        self._spaced = _Known(self._encode_piece, " ", limit // 2)
+        self._words = _Known(self._encode_word, limit // 4)
+        self._pieces = _Known(self._encode_piece, limit // 8)
+        self._parts = _Known(self._encode_part, limit)
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of `text`, packed as `typecode`; a null text counts as empty."""
         if not text:
             return b""
-        if _RUN.search(text):
-            return b"".join(map(self._plain.__getitem__, _PIECE.findall(text)))
-        first, *rest = text.split(" ")
-        return (self._plain[first] if first else b"") + b"".join(map(self._spaced.__getitem__, rest))
+        if _RUN.search(text) or (self._added and self._added.search(text)):
+            return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text)))
+        return b"".join(map(self._parts.__getitem__, _PART.findall(text)))
 
     def words(self, text: str) -> list[str]:
         """The words that the split pattern cuts `text` into."""
@@ -97,6 +101,17 @@ class TextEncoder:
             return WORDS.findall(text)
         return [text[start:end] for _, (start, end) in self._presplit(text)]
 
+    def forget(self) -> None:
+        """Free the words and pieces held in memory; workers outlive their tasks."""
+        for known in (self._words, self._pieces, self._parts):
+            known.clear()
+            known.older = {}
+
+    def _encode_part(self, part: str) -> bytes:
+        if part.removeprefix(" ").isalpha() and max(part) < _SETTLED:
+            return self._encode_word(part)
+        return b"".join(map(self._words.__getitem__, self.words(part)))
+
     def _encode_piece(self, piece: str) -> bytes:
         if not (self._added and self._added.search(piece)):
             return b"".join(map(self._words.__getitem__, self.words(piece)))

@@ -90,13 +90,13 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
         store.create_dir(root, recursive=True)
         with store.open_output_stream(f"{root}/{name}.bin") as out:
             for batch in chain([first], full):
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                doc_ids += batch["doc_id"].astype("Int64").fillna(_NO_ID).tolist()
+                for text in batch["text"]:
                     ids = encode(text)
-                    out.write(ids)
-                    out.write(end)
+                    out.write(ids + end)
                     at += len(ids) // width + 1
-                    doc_ids.append(_NO_ID if pd.isna(doc_id) else int(doc_id))
                     ends.append(at)
+        encode.forget()
         with store.open_output_stream(f"{root}/{name}.idx") as out:
             out.write(np.array([doc_ids, ends], dtype="<i8").tobytes())
         yield pd.DataFrame({"shard": [shard], "path": [f"{folder}/{name}"], "n_docs": [len(ends)], "n_tokens": [at], "width": [width]})
