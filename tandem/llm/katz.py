@@ -8,6 +8,10 @@ each context that makes its probabilities add up to exactly one. Single words
 are discounted likewise, and what that frees is the probability of an unknown
 word.
 
+Blocks follow the splits of the files, which Spark cuts by the cores it has at
+the moment; `_steady` holds the cut for all rounds, so that a cluster may grow
+or shrink between them.
+
 Counts live in tables partitioned by the hash of what they count, so no word,
 however frequent, is gathered in one task. Texts stay where they are: they are
 read in blocks, the same ones each time. A block asks a table once for each
@@ -22,12 +26,14 @@ distinct key and stores the answers in a folder of its own. The rounds are:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import SparkNoSuchElementException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandem.llm.word_hashes import mix, word_hashes
@@ -107,6 +113,32 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def _splits(spark: SparkSession) -> dict[str, str]:
+    """The settings that decide where files are split, with the number of cores of this moment."""
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    least = spark.conf.get("spark.sql.files.minPartitionNum", None) or str(spark.sparkContext.defaultParallelism)
+    return {**{name: spark.conf.get(name) for name in names}, "spark.sql.files.minPartitionNum": least}
+
+
+@contextmanager
+def _steady(spark: SparkSession, splits: dict[str, str]) -> Iterator[None]:
+    """Run a round with these splits, and free its shuffle files when it ends."""
+    wanted = {**splits, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    before = {}
+    for name in wanted:
+        try:
+            before[name] = spark.conf.get(name)
+        except SparkNoSuchElementException:
+            before[name] = None
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 Ask = Callable[[Block], list[tuple[np.ndarray, list[np.ndarray]]]]
 
 
@@ -213,7 +245,10 @@ def score_documents(docs: DataFrame, learn: Column, folder: str, order: int = 3)
     def ask_counts(block: Block):
         return [(x.keys, [np.bincount(x.at, block.learn, len(x.keys)).astype(np.uint32)]) for x in block.levels(order)]
 
-    stats = exchange(docs, ask_counts, ["u4"], f"{folder}/counts", order)
+    spark = docs.sparkSession
+    splits = _splits(spark)
+    with _steady(spark, splits):
+        stats = exchange(docs, ask_counts, ["u4"], f"{folder}/counts", order)
     keep = [discounts(by_count) for _, _, *by_count in stats]
     n, v, *by_count = stats[0]
     # What the discounts leave for an unknown word.
@@ -256,7 +291,8 @@ def score_documents(docs: DataFrame, learn: Column, folder: str, order: int = 3)
         return ask
 
     for i in range(1, order):
-        exchange(docs, ask_contexts(i), ["u4", "f8", "f8"], f"{folder}/contexts-{i}")
+        with _steady(spark, splits):
+            exchange(docs, ask_contexts(i), ["u4", "f8", "f8"], f"{folder}/contexts-{i}")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(batches):
@@ -269,4 +305,6 @@ def score_documents(docs: DataFrame, learn: Column, folder: str, order: int = 3)
             out = pd.DataFrame({"doc_id": pd.Series(block.doc_ids, dtype="Int64"), "held_out": ~block.train, "n_tokens": np.diff(block.starts)})
             yield out.assign(n_known=total((counts > 0).astype(int)[levels[0].at]), train_tokens=n, base_score=total(base), score=total(p))
 
-    return docs.mapInPandas(score, SCORED)
+    with _steady(spark, splits):
+        docs.mapInPandas(score, SCORED).write.parquet(f"{folder}/scores")
+    return spark.read.parquet(f"{folder}/scores")
