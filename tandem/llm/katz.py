@@ -28,6 +28,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,21 @@ _OWNER = np.uint32(1 << 31)
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+def distinct(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values, ascending, the first place of each, and for each place the index of its value.
+
+    The sort may order equal values differently on other processors; the result does not depend on that.
+    """
+    order = np.argsort(x)
+    ordered = x[order]
+    new = np.ones(len(x), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    starts = np.flatnonzero(new)
+    at = np.empty(len(x), np.int64)
+    at[order] = np.cumsum(new) - 1
+    return ordered[starts], np.minimum.reduceat(order, starts) if len(x) else order, at
+
+
 @dataclass
 class Level:
     """Sequences of one length: what comes before the last word at each place, as a hash, and the distinct sequences."""
@@ -55,6 +71,12 @@ class Level:
     place: np.ndarray  # one of each sequence
     at: np.ndarray  # the sequence at each place
 
+    @cached_property
+    def contexts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct contexts, and the context at each place."""
+        keys, _, at = distinct(self.before)
+        return keys, at
+
 
 @dataclass
 class Block:
@@ -71,12 +93,12 @@ class Block:
 
     def levels(self, order: int) -> list[Level]:
         """The sequences of each length up to `order` that end at each place; none reaches beyond the start of its text."""
-        found, out = self.words, [Level(np.zeros(0, np.uint64), *np.unique(self.words, return_index=True, return_inverse=True))]
+        found, out = self.words, [Level(np.zeros(0, np.uint64), *distinct(self.words))]
         for length in range(2, order + 1):
             before = np.concatenate([[END], found[:-1]])
             before[self.starts[:-1]] = END
             found = mix(before * np.uint64(0x9FB21C651E98DF25) + self.words)
-            out.append(Level(before, *np.unique(found, return_index=True, return_inverse=True)))
+            out.append(Level(before, *distinct(found)))
         return out
 
 
@@ -146,7 +168,8 @@ def exchange(docs: DataFrame, ask: Ask, kinds: list[str], path: str, tables: int
     """Add up numbers by key over all blocks, and store every block's totals under `path`.
 
     ask: for each of `tables`, the distinct keys of a block, ascending, and for
-    each of `kinds` (numpy types) a number for each key. Returns statistics of
+    each of `kinds` (numpy types) a number for each key. Keys travel as their
+    differences, whose upper bytes are mostly zero and compress. Returns statistics of
     the first totals of each table: their sum, how many are above zero, and how
     many are 1, 2 and so on.
     """
@@ -162,7 +185,7 @@ def exchange(docs: DataFrame, ask: Ask, kinds: list[str], path: str, tables: int
                 part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(int)
                 edges = np.searchsorted(part, np.arange(parts + 1))
                 rows += [
-                    (table * parts + p, block.name, keys[a:b].tobytes(), *(_pack(n[a:b]) for n in numbers))
+                    (table * parts + p, block.name, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), *(_pack(n[a:b]) for n in numbers))
                     for p, (a, b) in enumerate(zip(edges, edges[1:]))
                     if a < b
                 ]
@@ -170,8 +193,9 @@ def exchange(docs: DataFrame, ask: Ask, kinds: list[str], path: str, tables: int
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block", ignore_index=True)
-        _, first, at = np.unique(np.frombuffer(b"".join(rows["keys"]), np.uint64), return_index=True, return_inverse=True)
-        edges = np.cumsum([0, *(len(k) // 8 for k in rows["keys"])])
+        keys = [np.cumsum(_unpack(k, "u8"), dtype=np.uint64) for k in rows["keys"]]
+        edges = np.cumsum([0, *map(len, keys)])
+        _, first, at = distinct(np.concatenate(keys))
         out, stats = rows[["part", "block"]].copy(), None
         for v, kind in zip(values, kinds):
             total = np.bincount(at, np.concatenate([_unpack(x, kind) for x in rows[v]]))
@@ -231,8 +255,8 @@ def score_documents(docs: DataFrame, learn: Column, folder: str, order: int = 3)
 
     docs: doc_id and text, read straight from files, for every round reads it
     again; other columns are ignored. folder: a new shared folder for the
-    tables. order: the most words in a sequence that is counted. Words are runs of characters other than ASCII white space, A-Z as
-    a-z; the end of a text is one more token. Returns one row per row of
+    tables. order: the most words in a sequence that is counted. Words are
+    runs of characters other than ASCII white space, A-Z as a-z; the end of a text is one more token. Returns one row per row of
     `docs`: doc_id, held_out (not learnt from), n_tokens, n_known (tokens that
     occur in the training texts), train_tokens, base_score (log10 probability
     by single words with half a count added) and score (by the model). A null
@@ -242,6 +266,7 @@ def score_documents(docs: DataFrame, learn: Column, folder: str, order: int = 3)
     docs = docs.select(
         "doc_id", "text", F.coalesce(learn, F.lit(False)).alias("train"), F.input_file_name().alias("file"), F.input_file_block_start().alias("start")
     )
+
     def ask_counts(block: Block):
         return [(x.keys, [np.bincount(x.at, block.learn, len(x.keys)).astype(np.uint32)]) for x in block.levels(order)]
 
@@ -270,7 +295,7 @@ def score_documents(docs: DataFrame, learn: Column, folder: str, order: int = 3)
             # Where no word after a context is rare enough for a discount, one more occurrence is left to all other words.
             size = np.maximum(total + (total - taken < 1e-6), 1)
             weight = np.where(total > 0, (1 - taken / size) / np.maximum(1 - likely, 1e-12), 1.0)
-            _, context_at = np.unique(level.before, return_inverse=True)
+            context_at = level.contexts[1]
             kept = _kept(answer[i] & ~_OWNER, keep[i])[level.at]
             p = np.where(kept > 0, kept / size[context_at], weight[context_at] * p)
         return p
@@ -283,7 +308,7 @@ def score_documents(docs: DataFrame, learn: Column, folder: str, order: int = 3)
             counts = answer[i] & ~_OWNER
             mine = (answer[i] >= _OWNER) & (counts > 0)
             place, counts = levels[i].place[mine], counts[mine]
-            contexts, at = np.unique(levels[i].before, return_inverse=True)
+            contexts, at = levels[i].contexts
             add = lambda x: np.bincount(at[place], x, len(contexts))
             shorter = chances(block, levels[:i], answer)[place]
             return [(contexts, [add(counts).astype(np.uint32), add(_kept(counts, keep[i])), add(shorter)])]
