@@ -26,4 +26,5 @@ FLEET = FleetTopics()
 
 # The consumer group of the join job and the cluster it normally runs on.
 JOIN_GROUP = "fleet-join"
+TOTALS_GROUP = "trip-totals"
 PRIMARY_CLUSTER = "dc-north"

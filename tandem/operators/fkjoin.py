@@ -360,3 +360,61 @@ def compose_keys(left_keys: DataFrame) -> DataFrame:
 def approx_fanout_per_fk(left_keys: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct left keys per fk (HyperLogLog++, relative error `rsd`)."""
     return left_keys.groupBy("fk").agg(F.approx_count_distinct("key", rsd).cast("double").alias("approx_left_keys"))
+
+
+def overwritten_by_late(updates: DataFrame) -> DataFrame:
+    """Joined keys whose current result is out of date, because a late record replaced a newer value.
+
+    updates: valid updates with `timestamp`. The current value of a key is the
+    one that arrived last, the newest the one with the latest timestamp (of
+    several, the last to arrive). One row per left key whose fk has a right
+    value and where the two differ on either side, with the corrected result.
+    """
+    newest = F.max_by("value", F.struct("timestamp", "order_key"))
+    each = lambda side, keys: updates.filter(F.col("side") == side).groupBy(*keys).agg(
+        F.max_by("value", "order_key").alias("_now"), newest.alias("_newest")
+    )
+    left = each("L", ["key", "fk"]).withColumnsRenamed({"_now": "left_value", "_newest": "newest_left"})
+    right = each("R", ["fk"]).withColumnsRenamed({"_now": "right_value", "_newest": "newest_right"})
+    stale = (F.col("left_value") != F.col("newest_left")) | (F.col("right_value") != F.col("newest_right"))
+    return left.join(right, "fk").filter(stale).select(
+        "key",
+        "fk",
+        "left_value",
+        "right_value",
+        "newest_left",
+        "newest_right",
+        result_text("key", "newest_left", "fk", "newest_right").alias("corrected"),
+    )
+
+
+def state_by_lifetime(history: DataFrame, longest: int = 7) -> DataFrame:
+    """What the join would hold and lose if its state expired after 1 to `longest` days.
+
+    A value counts as absent for records that arrive ttl_days times 24 hours or
+    more after it was last written. Per ttl_days: left_keys and right_keys that
+    would still count when the last record arrives, and how many joined rows
+    would be emitted and lost.
+
+    Joining the times at which values were written, in place of the values,
+    gives each joined row the age of the side it met. Rows are then counted by
+    whole days of age, so the join runs once for all lifetimes.
+    """
+    written = history.withColumn("value", F.unix_micros("arrival_time"))
+    days = lambda micros: F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    joined = fk_join_changelog(written).select(days(F.abs(F.col("left_value") - F.col("right_value"))).alias("age"), F.lit("rows").alias("kind"))
+    end = written.agg(F.max("value")).first()[0]
+    held = written.groupBy("side", "key").agg(F.max("value").alias("_at"))
+    kept = held.select(days(F.lit(end) - F.col("_at")).alias("age"), F.when(F.col("side") == "L", "left").otherwise("right").alias("kind"))
+    ages = joined.unionByName(kept).groupBy("kind", "age").agg(F.count(F.lit(1)).alias("n"))
+    # Without records, each lifetime still has its row.
+    ages = ages.unionByName(history.sparkSession.range(1).select(F.lit("none").alias("kind"), F.lit(0).alias("age"), F.lit(0).cast("bigint").alias("n")))
+
+    alive = F.col("age") < F.col("ttl_days")
+    counted = lambda kind, within: F.sum(F.when((F.col("kind") == kind) & within, F.col("n")).otherwise(0))
+    return ages.withColumn("ttl_days", F.explode(F.sequence(F.lit(1), F.lit(longest)))).groupBy("ttl_days").agg(
+        counted("left", alive).alias("left_keys"),
+        counted("right", alive).alias("right_keys"),
+        counted("rows", alive).alias("joined_rows"),
+        counted("rows", ~alive).alias("lost_rows"),
+    )

@@ -9,6 +9,8 @@ not the timestamp, is what orders records across partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +77,8 @@ def fail_on_bad_records(decoded: DataFrame) -> DataFrame:
     return checked.filter(F.col("_ok")).drop("_ok")
 
 
-def join_updates(decoded: DataFrame, topics: FleetTopics) -> DataFrame:
+def join_updates(decoded: DataFrame, topics: FleetTopics, keep: Sequence[str] = ()) -> DataFrame:
+    """The good records of both sides with their side, key, fk and value, and the columns in `keep`."""
     side = F.when(F.col("topic") == topics.right, F.lit("R")).otherwise(F.lit("L"))
     fk = F.when(F.col("topic") == topics.right, F.col("key_text")).otherwise(foreign_key("key_text"))
     return decoded.filter(F.col("error").isNull()).select(
@@ -86,11 +89,12 @@ def join_updates(decoded: DataFrame, topics: FleetTopics) -> DataFrame:
         F.col("key_text").alias("key"),
         fk.alias("fk"),
         F.col("int_value").alias("value"),
+        *keep,
     )
 
 
-def valid_updates(records: DataFrame, topics: FleetTopics = FLEET, strict: bool = False) -> DataFrame:
-    """Valid left and right records with side, key, fk, value and arrival_time.
+def valid_updates(records: DataFrame, topics: FleetTopics = FLEET, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid left and right records with side, key, fk, value, arrival_time and the columns in `keep`.
 
     Also `order_key`, a struct that sorts in history order; "latest" per key
     is the max by this struct, which needs no global numbering. Bad records
@@ -100,7 +104,7 @@ def valid_updates(records: DataFrame, topics: FleetTopics = FLEET, strict: bool
     decoded = decoded_records(drop_scan_columns(arrived_records(scoped)), topics.left)
     if strict:
         decoded = fail_on_bad_records(decoded)
-    updates = join_updates(decoded, topics)
+    updates = join_updates(decoded, topics, keep)
     side_rank = F.when(F.col("side") == "R", F.lit(RIGHT_FIRST["R"])).otherwise(F.lit(RIGHT_FIRST["L"]))
     return updates.withColumn("order_key", F.struct("arrival_time", side_rank.alias("side_rank"), "partition", "offset"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tandem.operators.scan import neighbour
+from tandem.operators.scan import neighbour, running_aggregates
 from tandem.session import block_rows
 
 COMMIT_TUPLE = ["group_id", "topic", "partition"]
@@ -37,6 +37,56 @@ def consumer_lag(positions: DataFrame, partitions: DataFrame) -> DataFrame:
     )
 
 
+def records_below(points: DataFrame, offset: str, records: DataFrame, out: str) -> DataFrame:
+    """Add `out` to `points`: how many records of the point's topic partition lie below its `offset`.
+
+    records: topic, partition and offset, each position once. Points are laid
+    into the order of the records, and one ordered scan counts what is before
+    each, so no point meets the records of its partition. NULL without an offset.
+    """
+    marks = points.select("topic", "partition", (F.col(offset) * 2).alias("_order"), F.struct(*points.columns).alias("_point"))
+    nothing = F.lit(None).cast(marks.schema["_point"].dataType).alias("_point")
+    counted = running_aggregates(
+        marks.filter(F.col("_order").isNotNull()).unionByName(records.select("topic", "partition", (F.col("offset") * 2 + 1).alias("_order"), nothing)),
+        ["topic", "partition"],
+        "_order",
+        {out: ("sum", F.col("_point").isNull().cast("bigint"))},
+        block_rows(records.sparkSession),
+    )
+    without = marks.filter(F.col("_order").isNull()).select("_point.*", F.lit(None).cast("bigint").alias(out))
+    return counted.filter(F.col("_point").isNotNull()).select("_point.*", out).unionByName(without)
+
+
+def lag_history(commits: DataFrame, arrived: DataFrame) -> DataFrame:
+    """How far each commit left its group behind, in records and in milliseconds.
+
+    arrived: topic, partition, offset and arrival_time, each position once.
+    Waiting at a commit are the records from its offset on that had arrived by
+    then. Arrival times never fall along a partition, so these are the records
+    that had arrived less those below the offset, and the first of them is found
+    by its number. lag_ms is how long that one had waited, NULL if none did.
+    """
+    rows = block_rows(commits.sparkSession)
+    by = ["topic", "partition"]
+    live = commits.filter(F.col("committed_offset").isNotNull()).dropDuplicates(["log_partition", "log_offset"])
+    live = live.select("log_partition", "log_offset", "group_id", *by, "commit_ts", "committed_offset")
+    skipped = records_below(live, "committed_offset", arrived, "_skipped")
+
+    # The same count along time: a record that arrives at the moment of a commit stands before it.
+    marks = skipped.select(*by, (F.unix_micros("commit_ts") * 2 + 1).alias("_order"), F.struct(*skipped.columns).alias("_commit"))
+    nothing = F.lit(None).cast(marks.schema["_commit"].dataType).alias("_commit")
+    events = marks.unionByName(arrived.select(*by, (F.unix_micros("arrival_time") * 2).alias("_order"), nothing))
+    counted = running_aggregates(events, by, "_order", {"_arrived": ("sum", F.col("_commit").isNull().cast("bigint"))}, rows)
+    behind = counted.filter(F.col("_commit").isNotNull()).select("_commit.*", F.greatest(F.col("_arrived") - F.col("_skipped"), F.lit(0)).alias("lag"))
+
+    numbered = running_aggregates(arrived.select(*by, "offset", "arrival_time"), by, "offset", {"_number": ("sum", F.lit(1).cast("bigint"))}, rows)
+    first = numbered.select(*by, (F.col("_number") - 1).alias("_skipped"), F.col("arrival_time").alias("_since"))
+    waited = F.expr("(unix_micros(commit_ts) - unix_micros(_since)) div 1000")
+    return behind.join(first, [*by, "_skipped"], "left").select(
+        "log_partition", "log_offset", "group_id", *by, "commit_ts", "lag", F.when(F.col("lag") > 0, waited).alias("lag_ms")
+    )
+
+
 def commit_regressions(commits: DataFrame) -> DataFrame:
     """Commits that moved a group backwards, compared with the previous non-tombstone commit."""
     rows = block_rows(commits.sparkSession)
@@ -121,7 +171,9 @@ __all__ = [
     "committed_positions",
     "consumer_lag",
     "failover_exposure",
+    "lag_history",
     "min_offset_per_topic",
+    "records_below",
     "replay_cost",
     "starting_offsets",
     "translate_offsets",

@@ -129,6 +129,10 @@ def never_joined_updates(spark: SparkSession, folder: str, topics: FleetTopics =
     return J.never_joined_updates(updates(spark, folder, topics))
 
 
+def state_ttl_choice(spark: SparkSession, folder: str, topics: FleetTopics = FLEET, longest: int = 7) -> DataFrame:
+    return J.state_by_lifetime(history(spark, folder, topics), longest)
+
+
 def near_miss_fks(spark: SparkSession, folder: str, topics: FleetTopics = FLEET) -> DataFrame:
     rights = H.decoded_records(read_records(spark, table_path(folder, "topic_records"), [topics.right]), topics.left)
     right_keys = rights.filter(F.col("error").isNull()).select(F.col("key_text").alias("fk"))
@@ -266,6 +270,11 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return O.consumer_lag(committed_positions(spark, folder), partition_offsets(spark, folder))
 
 
+def lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    arrived = H.drop_scan_columns(H.arrived_records(_records(spark, folder)))
+    return O.lag_history(_commits(spark, folder), arrived.select("topic", "partition", "offset", "arrival_time"))
+
+
 def commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return O.commit_regressions(_commits(spark, folder))
 

@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.config import FLEET, JOIN_GROUP, PRIMARY_CLUSTER, FleetTopics
-from tandem.functions.codec import int32_to_bytes
+from tandem.config import FLEET, JOIN_GROUP, PRIMARY_CLUSTER, TOTALS_GROUP, FleetTopics
+from tandem.functions.codec import int32_to_bytes, utf8_bytes
 from tandem.operators import failover as X
 from tandem.operators import fkjoin as J
 from tandem.operators import history as H
@@ -27,7 +27,7 @@ from tandem.operators import totals as S
 from tandem.operators.scan import dense_position
 from tandem.plans import fleet
 from tandem.session import run_folder
-from tandem.sources.tables import read_checkpoints, read_lookups
+from tandem.sources.tables import read_checkpoints, read_commits, read_lookups
 from tandem.sources.topics import WIRE_SCHEMA, read_records
 from tandem.streaming.files import write_once
 
@@ -124,6 +124,21 @@ def fk_join_job(
     return changelog
 
 
+def late_overwrite_job(spark: SparkSession, folder: str, topics: FleetTopics = FLEET, out: str | None = None) -> DataFrame:
+    """Correct joined results in which a late record replaced a newer value.
+
+    Writes `corrections` (current and newest values, and the right result) and
+    `records` (the output topic's wire records, key and corrected result as
+    UTF-8); returns the corrections.
+    """
+    base = _folder(spark, "late-overwrite", out)
+    updates = H.valid_updates(fleet.join_records(spark, folder, topics), topics, keep=["timestamp"])
+    corrections = store(J.overwritten_by_late(updates), f"{base}/corrections")
+    wire = corrections.select(utf8_bytes("key").alias("key"), utf8_bytes("corrected").alias("value"), F.lit(topics.output).alias("topic"))
+    R.write_records(wire, f"{base}/records")
+    return corrections
+
+
 def bad_records(spark: SparkSession, folder: str, topics: FleetTopics = FLEET, out: str | None = None) -> DataFrame:
     """Write the records that cannot be decoded to a table of their own; return that table."""
     base = _folder(spark, "bad-records", out)
@@ -238,6 +253,47 @@ def failover_loss_job(spark: SparkSession, folder: str, source_cluster: str = PR
     return X.failover_loss(latest, unread, readable, lost)
 
 
+def failover_exact_job(spark: SparkSession, folder: str, source_cluster: str = PRIMARY_CLUSTER, out: str | None = None) -> DataFrame:
+    """Where every consumer group can resume on the mirror without skipping a record, found from the records themselves.
+
+    Writes `offsets`, the resume offset per group and partition; returns them
+    with what going on at the latest checkpoints would repeat or skip.
+    """
+    base = _folder(spark, "failover-exact", out)
+    positions = O.committed_positions(read_commits(spark, fleet.table_path(folder, "committed_offsets")))
+    records = read_records(spark, fleet.table_path(folder, "topic_records"))
+    mirror = read_records(spark, fleet.table_path(folder, "mirror_records"))
+    exact = store(X.exact_offsets(positions, records, mirror, source_cluster), f"{base}/offsets")
+    latest = X.latest_checkpoints(read_checkpoints(spark, fleet.table_path(folder, "mirror_checkpoints")), source_cluster)
+    return X.compare_with_checkpoints(exact, latest, mirror, source_cluster)
+
+
+def failover_totals_job(
+    spark: SparkSession,
+    folder: str,
+    topics: FleetTopics = FLEET,
+    source_cluster: str = PRIMARY_CLUSTER,
+    group_id: str = TOTALS_GROUP,
+    out: str | None = None,
+) -> DataFrame:
+    """Continue the running totals on the mirror, and show how far they are off for each key.
+
+    Writes `carried` (exact totals up to the group's checkpoints) and `totals`
+    (the carried totals with the mirror's records added); returns each key's
+    right total beside the continued one. Records read twice or lost cause the
+    drift.
+    """
+    base = _folder(spark, "failover-totals", out)
+    mirrored = f"{source_cluster}.{topics.counter}"
+    checkpoints = read_checkpoints(spark, fleet.table_path(folder, "mirror_checkpoints"))
+    latest = X.latest_checkpoints(checkpoints, source_cluster).filter((F.col("group_id") == group_id) & (F.col("topic") == mirrored))
+    counters = fleet.counters(spark, folder, topics, ordered=False)
+    carried = store(X.totals_before(counters, latest), f"{base}/carried")
+    again = S.counter_records(read_records(spark, fleet.table_path(folder, "mirror_records"), [mirrored]), mirrored, ordered=False)
+    continued = store(X.continued_totals(carried, again, latest), f"{base}/totals")
+    return X.total_drift(S.keyed_total(counters, exact=True), continued)
+
+
 # ------------------------------------------------------------------ lookups
 
 

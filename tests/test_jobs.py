@@ -24,6 +24,9 @@ JOBS = [
     "running_sum_job",
     "failover_offsets_job",
     "failover_loss_job",
+    "failover_exact_job",
+    "failover_totals_job",
+    "late_overwrite_job",
     "key_lookup_job",
     "result_view_merge",
 ]

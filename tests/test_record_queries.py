@@ -28,6 +28,7 @@ QUERIES = [
     "committed_positions",
     "consumer_lag",
     "commit_regressions",
+    "lag_history",
     "translate_offsets",
     "translate_offsets_all_groups",
     "min_offset_per_topic",

@@ -12,6 +12,7 @@ from tandem.operators import failover as X
 from tandem.operators import fkjoin as J
 from tandem.operators import history as H
 from tandem.operators import lookups as L
+from tandem.operators import offsets as O
 from tandem.sources.topics import WIRE_SCHEMA
 from tandem.streaming.processors import CHANGELOG_SCHEMA
 from tandem.streaming.publishing import Publisher, published_records
@@ -77,6 +78,79 @@ def test_lost_records_are_counted_copy_by_copy(spark):
     assert sorted(map(tuple, found.collect())) == [("g", "dc.t", 0, 5, 6, 4, 4), ("idle", "dc.t", 1, 9, 0, 0, 0)]
 
 
+CHECKPOINTS = "group_id string, topic string, partition int, upstream_offset long, downstream_offset long"
+
+
+def test_exact_places_on_the_mirror(spark):
+    """Copies before a group's position do not count; equal records count from their first copy; nulls are equal to nulls."""
+    records = [record("t", 0, "a", 1, 1), record("t", 5, "b", 1, 2), record("t", 6, None, None, 3), record("t", 9, "a", 1, 1), record("t", 9, "a", 1, 1)]
+    mirror = [record("dc.t", 2, "a", 1, 1), record("dc.t", 3, "b", 1, 2), record("dc.t", 7, None, None, 3), record("dc.t", 7, None, None, 3), record("dc.t", 8, "c", 1, 1)]
+    positions = [("start", "t", 0, 0), ("copy", "t", 0, 7), ("end", "t", 0, 10), ("beyond", "t", 0, 6), ("none", "t", 1, 0)]
+    records, mirror = spark.createDataFrame(records, WIRE_SCHEMA), spark.createDataFrame(mirror, WIRE_SCHEMA)
+    exact = X.exact_offsets(spark.createDataFrame(positions, "group_id string, topic string, partition int, committed_offset long"), records, mirror, "dc")
+    assert {r["group_id"]: r["resume_offset"] for r in exact.collect()} == {"start": 2, "copy": 2, "beyond": 2, "end": 9, "none": None}
+    latest = spark.createDataFrame([("start", "dc.t", 0, 0, 8), ("end", "dc.t", 0, 0, 3), ("none", "dc.t", 1, 0, 3)], CHECKPOINTS)
+    found = {r["group_id"]: tuple(r)[5:] for r in X.compare_with_checkpoints(exact, latest, mirror, "dc").collect()}
+    nothing = (None, None, None)
+    assert found == {"start": (8, 0, 3), "end": (3, 3, 0), "copy": nothing, "beyond": nothing, "none": (3, None, None)}
+
+
+def test_totals_continued_on_the_mirror(spark):
+    """Partition 0 reads one record twice and loses one; partition 1 has no checkpoint, so all of its mirror records count."""
+    columns = "key string, partition int, offset long, value int"
+    counters = spark.createDataFrame([("a", 0, 0, 1), ("a", 0, 1, 2), ("b", 0, 2, 4), ("a", 1, 0, 8), ("c", 1, 1, 16)], columns)
+    mirror = spark.createDataFrame([("a", 0, 10, 1), ("a", 0, 11, 2), ("a", 1, 0, 8), ("new", 1, 1, 32)], columns)
+    latest = spark.createDataFrame([("g", "dc.t", 0, 2, 11)], CHECKPOINTS)
+    continued = X.continued_totals(X.totals_before(counters, latest), mirror, latest)
+    totals = counters.groupBy("key").agg(F.sum("value").alias("total"))
+    want = [("a", 11, 13, 2), ("b", 4, 0, -4), ("c", 16, 0, -16), ("new", 0, 32, 32)]
+    assert sorted(map(tuple, X.total_drift(totals, continued).collect())) == want
+
+
+def test_lag_at_each_commit(spark):
+    """A record that arrives with the commit is waiting; after a reset to an earlier offset, the records from there on wait again."""
+    arrived = spark.createDataFrame([("t", 0, 3, at(1)), ("t", 0, 5, at(2)), ("t", 0, 6, at(2)), ("t", 0, 9, at(4.0005))], "topic string, partition int, offset long, arrival_time timestamp")
+    log = [(0, 4, 3), (5, 4, 2), (6, 4, 5), (3, 4, 5), (7, 4, 3), (20, 4, 9), (None, 4, 9), (0, 0, 9)]
+    commits = [(0, i, "g", "t", 0 if partition == 4 else 1, offset, at(seconds)) for i, (offset, partition, seconds) in enumerate(log)]
+    columns = "log_partition int, log_offset long, group_id string, topic string, partition int, committed_offset long, commit_ts timestamp"
+    found = {r["log_offset"]: (r["lag"], r["lag_ms"]) for r in O.lag_history(spark.createDataFrame([*commits, commits[0]], columns), arrived).collect()}
+    assert found == {0: (3, 2000), 1: (2, 0), 2: (2, 3000), 3: (4, 4000), 4: (0, None), 5: (0, None), 7: (0, None)}
+
+
+def test_late_records_that_replace_newer_values(spark):
+    rows = [
+        record(RIGHT, 0, "d1", 7, 1),
+        record(RIGHT, 1, "d2", 7, 1),
+        record(LEFT, 0, "a:d1", 1, 50),
+        record(LEFT, 1, "a:d1", 2, 40),  # late, with another value
+        record(LEFT, 2, "b:d1", 3, 60),
+        record(LEFT, 3, "b:d1", 3, 55),  # late, with the same value
+        record(LEFT, 4, "c:d2", 4, 70),
+        record(RIGHT, 2, "d2", 8, 80),
+        record(RIGHT, 3, "d2", 9, 75),  # late, for every key of the depot
+        record(LEFT, 5, "e:d3", 5, 90),
+        record(LEFT, 6, "e:d3", 6, 85),  # late, but never joined
+    ]
+    found = J.overwritten_by_late(H.valid_updates(spark.createDataFrame(rows, WIRE_SCHEMA), keep=["timestamp"]))
+    want = [("a:d1", "d1", 2, 7, 1, 7, "lhs: (a:d1,1), rhs: (d1,7)"), ("c:d2", "d2", 4, 9, 4, 8, "lhs: (c:d2,4), rhs: (d2,8)")]
+    assert sorted(map(tuple, found.collect())) == want
+
+
+def test_state_that_expires(spark):
+    """Exactly 24 hours after it was written, a value kept for one day is gone."""
+    day = 86_400
+    rows = [
+        record(RIGHT, 0, "d", 1, 0),
+        record(LEFT, 0, "a:d", 1, day - 0.001),
+        record(LEFT, 1, "a:d", 1, day),
+        record(RIGHT, 1, "d", 2, 3.5 * day),
+    ]
+    found = J.state_by_lifetime(H.update_history(spark.createDataFrame(rows, WIRE_SCHEMA)), 3)
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 1, 1, 2), (2, 0, 1, 2, 1), (3, 1, 1, 3, 0)]
+    nothing = J.state_by_lifetime(H.update_history(spark.createDataFrame([], WIRE_SCHEMA)), 2)
+    assert sorted(map(tuple, nothing.collect())) == [(1, 0, 0, 0, 0), (2, 0, 0, 0, 0)]
+
+
 def test_answers_from_the_last_full_minute(spark):
     changes = [("k", 1, at(10)), ("k", 4, at(59.999)), ("k", 5, at(60)), ("k", 9, at(70)), ("K", 6, at(61)), ("late", 7, at(62))]
     asked = [(1, "k", 59.5), (2, "k", 60), (3, "k", 70), (4, "k", 70.001), (5, "k", 130), (6, "late", 65), (7, "k ", 130), (8, None, 130), (9, "k", 5), (10, "k", 130)]
