@@ -25,6 +25,12 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/_COMMITTED")
 
 
+def complete_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders right below `root` that `write_once` has completed."""
+    fs, pattern = _fs_and_path(spark, f"{root.rstrip('/')}/*/_COMMITTED")
+    return [str(found.getPath().getParent()) for found in fs.globStatus(pattern) or []]
+
+
 def write_once(df: DataFrame, folder: str, attempts: str, partition_by: Sequence[str] = ()) -> None:
     """Write `df` to `folder` exactly once, even when a micro-batch runs again.
 

@@ -10,14 +10,16 @@ a right row is copied to every salt, so a depot with many vehicles is spread
 over S tasks while every emitted row stays the same.
 
 Every query has its own checkpoint, so a restart resumes with its state and
-source positions. Keyed tables that a stream keeps current (totals, views,
-translated offsets) are written as one folder of changed rows per micro-batch;
+source positions. Running totals, first arrivals and the view that lookups read
+keep their keys in bucketed tables (see tandem.streaming.keyed_table). Totals and
+translated offsets are written as one folder of changed rows per micro-batch;
 `latest_rows` reads the current table back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +34,9 @@ from tandem.streaming.processors import (
     CHANGELOG_SCHEMA,
     FIRST_SEEN_SCHEMA,
     RUNNING_SUM_SCHEMA,
-    FirstSeenProcessor,
     FkJoinProcessor,
-    RunningSumProcessor,
 )
+from tandem.streaming.running import FirstArrivals, LatestResults, RunningTotals, result_table
 from tandem.streaming.sequencer import COUNTER_SCHEMA, FRONTIER, HISTORY_SCHEMA, Sequencer
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -257,6 +258,15 @@ def run_seconds(first: StreamingQuery, last: StreamingQuery) -> float:
 # ------------------------------------------------------------------ totals and first arrivals
 
 
+def _start_sink(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return (
+        stream.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
 def start_running_sum(
     spark: SparkSession,
     counters: str,
@@ -265,27 +275,12 @@ def start_running_sum(
     files_per_batch: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the keyed running total: one output row per counter record."""
-    with rocksdb_state(spark):
-        rows = _file_stream(spark, counters, COUNTER_SCHEMA, files_per_batch)
-        stream = (
-            rows.select("key", "pos", "partition", "offset", "value")
-            .groupBy("key")
-            .transformWithStateInPandas(
-                statefulProcessor=RunningSumProcessor(),
-                outputStructType=RUNNING_SUM_SCHEMA,
-                outputMode="Append",
-                timeMode="None",
-            )
-        )
-        return (
-            stream.writeStream.format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(**(trigger or AVAILABLE_NOW))
-            .start()
-        )
+    """Start the keyed running total: one output row per counter record (see `running_sums`)."""
+    return _start_sink(_file_stream(spark, counters, COUNTER_SCHEMA, files_per_batch), RunningTotals(out), checkpoint, trigger)
+
+
+def running_sums(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(RUNNING_SUM_SCHEMA).parquet(f"{out.rstrip('/')}/*")
 
 
 def start_first_seen(
@@ -296,27 +291,13 @@ def start_first_seen(
     files_per_batch: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start reporting each left key on its first arrival."""
-    with rocksdb_state(spark):
-        rows = _file_stream(spark, history, HISTORY_SCHEMA, files_per_batch).filter(F.col("side") == "L")
-        stream = (
-            rows.select("key", "seq", "partition", "offset")
-            .groupBy("key")
-            .transformWithStateInPandas(
-                statefulProcessor=FirstSeenProcessor(),
-                outputStructType=FIRST_SEEN_SCHEMA,
-                outputMode="Append",
-                timeMode="None",
-            )
-        )
-        return (
-            stream.writeStream.format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(**(trigger or AVAILABLE_NOW))
-            .start()
-        )
+    """Start reporting each left key on its first arrival (see `first_arrivals`)."""
+    rows = _file_stream(spark, history, HISTORY_SCHEMA, files_per_batch).filter(F.col("side") == "L")
+    return _start_sink(rows, FirstArrivals(out), checkpoint, trigger)
+
+
+def first_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(f"{out.rstrip('/')}/*")
 
 
 class ChangedRows:
@@ -400,14 +381,11 @@ def start_result_view(
     rows = reader.parquet(joined).filter(F.col("trigger_side") != FRONTIER)
     if lookups is not None:
         rows = rows.unionByName(_file_stream(spark, lookups, CHANGELOG_SCHEMA, files_per_batch))
-    view = rows.groupBy("key").agg(
-        F.max_by("result", "seq").alias("result"), F.max("seq").alias("last_seq")
-    )
-    return _start_update_stream(view, table, checkpoint, trigger)
+    return _start_sink(rows, LatestResults(table), checkpoint, trigger)
 
 
 def result_view_table(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(spark, table, ["key"], "last_seq").select("key", "result")
+    return result_table(table).read(spark).select("key", "result")
 
 
 def start_translate_offsets(
