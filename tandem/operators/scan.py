@@ -22,10 +22,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tandem.session import require_checkpoint_dir, shuffle_partitions
+from tandem.session import require_checkpoint_dir, run_folder, shuffle_partitions
 
 BLOCK = "_block"
 # Beyond this number of long keys, their table is joined like any other instead of being sent to every task.
@@ -46,16 +47,18 @@ def with_block(df: DataFrame, order: str, block_rows: int) -> DataFrame:
     return df.withColumn(BLOCK, F.expr(f"`{order}` div {int(block_rows)}"))
 
 
-def cut_long_keys(df: DataFrame, by: Sequence[str], order: str, block_rows: int) -> DataFrame:
+def cut_long_keys(df: DataFrame, by: Sequence[str], order: str, block_rows: int, counted: DataFrame | None = None) -> DataFrame:
     """Add the block column for keys with more than `block_rows` rows; it is NULL for all others.
 
     A key's blocks are equally wide and hold `block_rows` rows on average. If
-    no key is that long, `df` is returned as it is. Counts the rows at once.
+    no key is that long, `df` is returned as it is. Counts the rows at once, or
+    those of `counted`, which has the same keys and order values and takes less
+    work to read.
     """
     if BLOCK in df.columns:
         return df
     require_checkpoint_dir(df.sparkSession)
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_from"), F.max(order).alias("_to"))
+    sizes = (df if counted is None else counted).groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_from"), F.max(order).alias("_to"))
     width = F.ceil((F.col("_to") - F.col("_from") + 1) * F.lit(float(block_rows)) / F.col("_n")).alias("_width")
     long = sizes.filter(F.col("_n") > block_rows).select(*by, "_from", width).checkpoint()
     n = long.count()
@@ -116,18 +119,19 @@ def neighbour(
     out: str,
     block_rows: int,
     direction: str = "next",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add `out`, a struct of `cols` from the next (or previous) row of the same key.
 
     NULL for the key's last (or first) row. Inside a block this is lead/lag;
     a block's edge row takes the first (or last) row of the key's nearest
-    non-empty block after (or before) it.
+    non-empty block after (or before) it. For `counted` see `cut_long_keys`.
     """
     if direction not in ("next", "previous"):
         raise ValueError(f"direction must be 'next' or 'previous', not {direction!r}")
     beside, edge = (F.lead, F.min_by) if direction == "next" else (F.lag, F.max_by)
     by = list(by)
-    d = cut_long_keys(df, by, order, block_rows)
+    d = cut_long_keys(df, by, order, block_rows, counted)
     row = F.struct(*[F.col(c) for c in cols])
     if BLOCK not in d.columns:
         return d.withColumn(out, beside(row).over(Window.partitionBy(*by).orderBy(order)))
@@ -138,7 +142,7 @@ def neighbour(
     return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_local", "_carry")
 
 
-def dense_position(df: DataFrame, order: Sequence[str], out: str, partitions: int | None = None) -> DataFrame:
+def dense_position(df: DataFrame, order: Sequence[str | Column], out: str, partitions: int | None = None) -> DataFrame:
     """Number the rows 1..n in the global order of `order` (which must be unique).
 
     The rows are range-partitioned on the order and sorted inside each
@@ -148,23 +152,18 @@ def dense_position(df: DataFrame, order: Sequence[str], out: str, partitions: in
 
     Range bounds come from sampling, so two evaluations of the same range
     shuffle may cut the order differently. The partitioned rows are therefore
-    pinned with a reliable checkpoint (in spark.checkpoint.dir) before both
-    the size table and the numbering read them; this also cuts the lineage, so
-    a lost executor re-reads the checkpoint instead of re-deriving partitions.
+    stored under spark.checkpoint.dir before both the size table and the
+    numbering read them; a lost executor reads the stored rows again. They are
+    stored in columns, so a later step reads only those that it needs.
     """
-    n = partitions or shuffle_partitions(df.sparkSession)
-    require_checkpoint_dir(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(partitions or shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    stored = run_folder(spark, "ordered")
+    ranged.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.schema(T.StructType([*df.schema.fields, T.StructField("_row", T.LongType())])).parquet(stored)
+    part = F.shiftright("_row", 33)  # the upper bits of the id hold the partition
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_part", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    numbered = ranged.join(F.broadcast(starts), on="_part", how="inner")
-    return numbered.withColumn(out, F.col("_before") + (F.col("_row") - F.col("_first")) + 1).drop(
-        "_part", "_row", "_first", "_before"
-    )
+    starts = sizes.select("_part", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    numbered = rows.withColumn("_part", part).join(F.broadcast(starts), on="_part", how="inner")
+    return numbered.withColumn(out, F.col("_row") + F.col("_shift")).drop("_part", "_row", "_shift")
