@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tandem.operators import fkjoin as J
@@ -28,3 +30,13 @@ def test_left_versions_meet_right_records_by_the_page(spark):
     want |= {(i * 10 + 1, "b:d", 7, i) for i in range(40)} | {(168, "c:d", 8, 16)} | {(i * 10 + 1, "c:d", 8, i) for i in range(17, 40)}
     assert pairs == want and joined.count() == len(want)
     assert "page" in _plan(joined)
+
+
+def test_updates_of_one_fk_are_spread(spark):
+    at = lambda s: dt.datetime(2026, 3, 2, 0, 0, s)
+    rows = [("L", "a:d", "d", at(s), 1, 0, s) for s in range(5)] + [("R", "d", "d", at(9), 0, 0, 0), ("L", "x:e", "e", at(1), 1, 0, 7)]
+    updates = spark.createDataFrame(rows, "side string, key string, fk string, arrival_time timestamp, side_rank int, partition int, offset long")
+    updates = updates.withColumn("order_key", F.struct("arrival_time", "side_rank", "partition", "offset"))
+    found = J.never_joined_updates(updates)
+    assert sorted(found.collect()) == [("d", 5, 4, 9000), ("e", 1, 1, None)]
+    assert "_salt" in _plan(found)
