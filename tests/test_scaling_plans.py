@@ -32,6 +32,13 @@ def test_left_versions_meet_right_records_by_the_page(spark):
     assert "page" in _plan(joined)
 
 
+def test_each_fk_has_one_sketch(spark):
+    keys = spark.range(300).select(F.concat("id", F.lit(":f"), F.col("id") % 3).alias("key"), F.concat(F.lit("f"), F.col("id") % 3).alias("fk"))
+    found = J.approx_fanout_per_fk(keys.unionByName(keys))
+    assert all(abs(r.approx_left_keys - 100) <= 5 for r in found.collect()) and found.count() == 3
+    assert "RepartitionByExpression" in _plan(found)
+
+
 def test_updates_of_one_fk_are_spread(spark):
     at = lambda s: dt.datetime(2026, 3, 2, 0, 0, s)
     rows = [("L", "a:d", "d", at(s), 1, 0, s) for s in range(5)] + [("R", "d", "d", at(9), 0, 0, 0), ("L", "x:e", "e", at(1), 1, 0, 7)]
