@@ -151,12 +151,15 @@ def approx_distinct_keys(records: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def partition_offsets(records: DataFrame) -> DataFrame:
-    """Per topic partition: first and end offset, distinct records and time range."""
-    d = drop_scan_columns(distinct_positions(records))
-    return d.groupBy("topic", "partition").agg(
+    """Per topic partition: first and end offset, distinct records and time range.
+
+    Copies change only the count, so a caller that needs the offsets alone
+    moves one row per partition and task.
+    """
+    return records.groupBy("topic", "partition").agg(
         F.min("offset").alias("start_offset"),
         (F.max("offset") + 1).alias("end_offset"),
-        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("offset").alias("records"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tandem.operators import fkjoin as J
+from tandem.operators import records as R
 from tandem.operators.offsets import consumer_lag
 
 
@@ -32,6 +33,17 @@ def test_left_versions_meet_right_records_by_the_page(spark):
     assert "page" in _plan(joined)
 
 
+def test_lag_moves_no_records(spark):
+    at = dt.datetime(2026, 3, 2)
+    rows = [(b"k", b"v", "t", 0, o, at, 0) for o in (3, 4, 4, 9)]
+    records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    offsets = R.partition_offsets(records)
+    assert offsets.select("start_offset", "end_offset", "records").collect() == [(3, 10, 3)]
+    lag = consumer_lag(spark.createDataFrame([("g", "t", 0, 4)], "group_id string, topic string, partition int, committed_offset long"), offsets)
+    assert lag.first()["lag"] == 6
+    assert "Window" not in _plan(lag) and "distinct" not in _plan(lag)
+
+
 def test_each_fk_has_one_sketch(spark):
     keys = spark.range(300).select(F.concat("id", F.lit(":f"), F.col("id") % 3).alias("key"), F.concat(F.lit("f"), F.col("id") % 3).alias("fk"))
     found = J.approx_fanout_per_fk(keys.unionByName(keys))
