@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tandem.functions.codec import int32_to_bytes, utf8_bytes
+from tandem.functions.codec import foreign_key, int32_to_bytes, result_text, utf8_bytes
 from tandem.operators.history import decoded_records, distinct_positions, drop_scan_columns
 from tandem.operators.scan import neighbour
 from tandem.session import partition_block_rows, shuffle_partitions
@@ -72,26 +72,48 @@ def in_output_order(records: DataFrame, partitions: int) -> DataFrame:
     return records.withColumn("out_partition", place).repartitionByRange(*order).sortWithinPartitions(*order).drop("seq")
 
 
-def write_records(out: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+def write_records(
+    out: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    encode: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
     """Write wire records to a Kafka topic or a folder, at least once.
 
     Records with a `seq` stay in that order for each key. In a folder, a key
     belongs to one output partition (`out_partition=<n>`, by its hash), whose
     files follow each other in order; several tasks write them, so a hot key
     has no single writer. For Kafka one task sends all records of a key, for
-    tasks that send at the same time would mix them up.
+    tasks that send at the same time would mix them up. `encode` makes wire
+    records of rows that are in order already, so that only the rows are moved.
     """
     if fmt == "kafka":
         if "seq" in out.columns:
             out = out.repartition("key").sortWithinPartitions("seq").drop("seq")
-        out.write.format("kafka").options(**(options or {})).save()
+        encode(out).write.format("kafka").options(**(options or {})).save()
         return
-    writer = out.write
     if "seq" in out.columns:
-        writer = in_output_order(out, shuffle_partitions(out.sparkSession)).write.partitionBy("out_partition")
+        writer = encode(in_output_order(out, shuffle_partitions(out.sparkSession))).write.partitionBy("out_partition")
+    else:
+        writer = encode(out).write
     writer.mode("errorifexists").format(fmt).options(**(options or {})).save(path)
 
 
+def write_joined(changelog: DataFrame, topic: str, path: str) -> None:
+    """Write every joined row to the output topic's folder, with the wire records of `sink_records`.
+
+    Key and values are put in order first and the result is put together where
+    it is written, so its text is not moved.
+    """
+    result = result_text("key", "left_value", foreign_key("key"), "right_value")
+
+    def encode(rows: DataFrame) -> DataFrame:
+        return rows.select(utf8_bytes("key").alias("key"), utf8_bytes(result).alias("value"), F.lit(topic).alias("topic"), "out_partition")
+
+    write_records(changelog.select("key", "left_value", "right_value", "seq"), path, options={"compression": "zstd"}, encode=encode)
+
+
 def publish_records(table: DataFrame, topic: str) -> DataFrame:
     """Rows (key, value) as seed-topic records: UTF-8 key and 4-byte value."""
     return table.select(F.lit(topic).alias("topic"), utf8_bytes("key").alias("key"), int32_to_bytes("value").alias("value"))
@@ -199,5 +221,6 @@ __all__ = [
     "resume_records",
     "retry_duplicates",
     "sink_records",
+    "write_joined",
     "write_records",
 ]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandem.config import FLEET, JOIN_GROUP, PRIMARY_CLUSTER, TOTALS_GROUP, FleetTopics
-from tandem.functions.codec import int32_to_bytes, utf8_bytes
+from tandem.functions.codec import int32_to_bytes, result_text, utf8_bytes
 from tandem.operators import failover as X
 from tandem.operators import fkjoin as J
 from tandem.operators import history as H
@@ -24,7 +24,6 @@ from tandem.operators import offsets as O
 from tandem.operators import positions as P
 from tandem.operators import records as R
 from tandem.operators import totals as S
-from tandem.operators.scan import dense_position
 from tandem.plans import fleet
 from tandem.session import run_folder
 from tandem.sources.tables import read_checkpoints, read_commits, read_lookups
@@ -38,13 +37,19 @@ def _folder(spark: SparkSession, name: str, out: str | None) -> str:
 
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as parquet at `path` (which must not exist) and read it back."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def view_from_changelog(changelog: DataFrame) -> DataFrame:
-    """Latest result per key: the changelog row with the highest seq (aggregated map-side)."""
-    return changelog.groupBy("key").agg(F.max_by("result", "seq").alias("result"), F.max("seq").alias("last_seq"))
+def view_from_changelog(changelog: DataFrame, *by: str) -> DataFrame:
+    """Latest result per key, or per key and `by`: that of the changelog row with the highest seq.
+
+    Only numbers are compared and kept for each key, so rows are aggregated
+    where they are, without a sort; the result is put together at the end.
+    """
+    at_last = lambda value: F.max_by(value, "seq").alias(value)
+    latest = changelog.groupBy(*by, "key", "fk").agg(at_last("left_value"), at_last("right_value"), F.max("seq").alias("last_seq"))
+    return latest.select(*by, "key", result_text("key", "left_value", "fk", "right_value").alias("result"), "last_seq")
 
 
 # ------------------------------------------------------------------ the join
@@ -99,15 +104,13 @@ def fk_join_job(
     decoded = H.decoded_records(arrived, topics.left)
     store(decoded.filter(F.col("error").isNotNull()).select("topic", "partition", "offset", "key", "value", "error"), f"{base}/quarantine")
 
-    updates = H.join_updates(decoded, topics)
-    rank = F.when(F.col("side") == "R", F.lit(H.RIGHT_FIRST["R"])).otherwise(F.lit(H.RIGHT_FIRST["L"]))
-    numbered = dense_position(updates, [F.struct("arrival_time", rank, "partition", "offset")], "_pos")
-    hist = store(numbered.withColumn("seq", F.col("_pos") + F.lit(seq_count)).select(*H.HISTORY_COLUMNS), f"{base}/history")
+    new = H.ordered_history(H.join_updates(decoded, topics)).withColumn("seq", F.col("seq") + F.lit(seq_count))
+    hist = new.select(*H.HISTORY_COLUMNS)
     if resume_from:
         hist = hist.unionByName(_join_seeds(spark, f"{resume_from}/state"))
     changelog = store(J.fk_join_changelog(hist).filter(F.col("seq") > 0), f"{base}/changelog")
 
-    R.write_records(R.sink_records(changelog, topics.output), f"{base}/records")
+    R.write_joined(changelog, topics.output, f"{base}/records")
     view = view_from_changelog(changelog)
     if resume_from:
         previous = spark.read.parquet(f"{resume_from}/view")
@@ -118,8 +121,7 @@ def fk_join_job(
 
     store(J.left_table(hist, order="seq").select("key", "fk", "value"), f"{base}/state/left")
     store(J.right_table(hist, order="seq").select("fk", "value"), f"{base}/state/right")
-    n_new = spark.read.parquet(f"{base}/history").count()
-    P.write_positions(spark, f"{base}/state/positions", arrived, parts, seq_count + n_new, 0)
+    P.write_positions(spark, f"{base}/state/positions", arrived, parts, seq_count + new.count(), 0)
     arrived.unpersist()
     return changelog
 
@@ -149,7 +151,7 @@ def topic_sink(spark: SparkSession, folder: str, topics: FleetTopics = FLEET, ou
     """Write the join's output records to the output topic's folder; return what it holds."""
     base = _folder(spark, "topic-sink", out)
     changelog = fleet.fk_join_changelog(spark, folder, topics)
-    R.write_records(R.sink_records(changelog, topics.output), f"{base}/records")
+    R.write_joined(changelog, topics.output, f"{base}/records")
     return spark.read.schema(WIRE_SCHEMA).parquet(f"{base}/records").select(*R.SINK_COLUMNS)
 
 

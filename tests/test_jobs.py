@@ -11,10 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tandem.config import FLEET
 from tandem.functions.codec import int32_from_bytes
 from tandem.operators.records import approx_distinct_keys, write_records
 from tandem.operators.reference_sql import reference_sql
 from tandem.plans import fleet, jobs
+from tandem.sources.topics import WIRE_SCHEMA
 from tests.compare import assert_same_rows, duck_connection
 
 JOBS = [
@@ -54,6 +56,31 @@ def test_fk_join_job_writes_every_output(spark, data_dir):
     assert records.count() == changelog.count()
 
 
+def test_fk_join_job_keeps_nothing_beside_its_outputs(spark):
+    folder = tempfile.mkdtemp(prefix="job-input-")
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    record = lambda topic, key, value, offset: (key.encode(), value.to_bytes(4, "big"), topic, 0, offset, at, 0)
+    rows = [record(FLEET.right, "d1", 7, 0), record(FLEET.left, "v1:d1", 1, 0), record(FLEET.left, "v1:d1", 2, 1)]
+    spark.createDataFrame(rows, WIRE_SCHEMA).write.parquet(f"{folder}/topic_records.parquet")
+    jobs.fk_join_job(spark, folder, out=f"{folder}/out")
+    assert sorted(os.listdir(f"{folder}/out")) == ["changelog", "quarantine", "records", "state", "view"]
+    sent = spark.read.parquet(f"{folder}/out/records").collect()
+    assert sorted((bytes(r.key), bytes(r.value), r.topic) for r in sent) == [
+        (b"v1:d1", b"lhs: (v1:d1,1), rhs: (d1,7)", FLEET.output),
+        (b"v1:d1", b"lhs: (v1:d1,2), rhs: (d1,7)", FLEET.output),
+    ]
+
+
+JOINED = "key STRING, fk STRING, left_value INT, right_value INT, result STRING, seq BIGINT"
+
+
+def test_the_latest_results_are_found_without_a_sort(spark):
+    rows = spark.createDataFrame([("k:a", "a", 1, 9, "lhs: (k:a,1), rhs: (a,9)", 2), ("k:a", "a", 3, 8, "lhs: (k:a,3), rhs: (a,8)", 1)], JOINED)
+    view = jobs.view_from_changelog(rows)
+    assert [tuple(r) for r in view.collect()] == [("k:a", "lhs: (k:a,1), rhs: (a,9)", 2)]
+    assert "Sort" not in view._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merging_a_day_twice_changes_nothing(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     table = tempfile.mkdtemp(prefix="view-") + "/view"
