@@ -31,6 +31,10 @@ from tandem.sources.topics import WIRE_SCHEMA, read_records
 from tandem.streaming.files import write_once
 
 
+# History positions per page when rows are given the day of their position.
+DAY_PAGE = 1 << 16
+
+
 def _folder(spark: SparkSession, name: str, out: str | None) -> str:
     return out.rstrip("/") if out else run_folder(spark, name)
 
@@ -338,18 +342,29 @@ def merge_view(table: str, changes: DataFrame, version: int) -> DataFrame:
     return spark.read.parquet(f"{table}/v{version:05d}")
 
 
+def dated_changes(changelog: DataFrame, history: DataFrame) -> DataFrame:
+    """The latest result of each key on each UTC day: day, key, result and last_seq.
+
+    A day is a stretch of the history. Its bounds are looked up by pages of
+    positions, a table with about one row per DAY_PAGE records.
+    """
+    page = F.expr(f"seq div {DAY_PAGE}").alias("_page")
+    days = history.groupBy(page, utc_day("arrival_time").alias("day")).agg(F.min("seq").alias("_from"), F.max("seq").alias("_to"))
+    dated = changelog.withColumn("_page", page).join(F.broadcast(days), "_page").filter(F.col("seq").between(F.col("_from"), F.col("_to")))
+    return view_from_changelog(dated, "day")
+
+
 def result_view_merge(spark: SparkSession, folder: str, topics: FleetTopics = FLEET, out: str | None = None) -> DataFrame:
     """Keep the latest-result view as a stored table, upserting each day's changes by key.
 
     Changes are the changelog rows, split by the UTC day of the trigger
-    record's arrival time and merged day by day in order. The day list is
-    one row per calendar day of the history.
+    record's arrival time and merged day by day in order. Of a day's rows only
+    each key's last one can change the view, so only these are stored. The day
+    list is one row per calendar day of the history.
     """
     base = _folder(spark, "view-merge", out)
-    hist = store(fleet.history(spark, folder, topics), f"{base}/history")
-    changelog = J.fk_join_changelog(hist)
-    days_of_seq = hist.select("seq", utc_day("arrival_time").alias("day"))
-    dated = store(changelog.join(days_of_seq, on="seq", how="inner"), f"{base}/dated")
+    hist = fleet.history(spark, folder, topics)
+    dated = store(dated_changes(J.fk_join_changelog(hist), hist), f"{base}/dated").withColumnRenamed("last_seq", "seq")
     days: list[dt.date] = sorted(r.day for r in dated.select("day").distinct().collect())
     view = None
     for n, day in enumerate(days, start=1):

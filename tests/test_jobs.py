@@ -81,6 +81,18 @@ def test_the_latest_results_are_found_without_a_sort(spark):
     assert "Sort" not in view._jdf.queryExecution().executedPlan().toString()
 
 
+def test_each_day_keeps_the_last_result_of_a_key(spark, monkeypatch):
+    """Days begin inside a page of positions and at its edge."""
+    monkeypatch.setattr(jobs, "DAY_PAGE", 2)
+    days = [1, 1, 2, 2, 2, 3]
+    history = spark.createDataFrame([(n, dt.datetime(2026, 3, d, 12, tzinfo=dt.timezone.utc)) for n, d in enumerate(days, 1)], "seq BIGINT, arrival_time TIMESTAMP")
+    changelog = spark.createDataFrame([("k:a", "a", n, 0, None, n) for n in range(1, 7)], JOINED)
+    found = jobs.dated_changes(changelog, history).collect()
+    assert sorted((r.day.day, r.key, r.result, r.last_seq) for r in found) == [
+        (d, "k:a", f"lhs: (k:a,{n}), rhs: (a,0)", n) for d, n in ((1, 2), (2, 5), (3, 6))
+    ]
+
+
 def test_merging_a_day_twice_changes_nothing(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     table = tempfile.mkdtemp(prefix="view-") + "/view"
