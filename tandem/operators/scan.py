@@ -87,12 +87,15 @@ def running_aggregates(
     blocks = [BLOCK] if BLOCK in d.columns else []
     inside = Window.partitionBy(*by, *blocks)
     so_far = inside.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # An input column is used as it is, so that it is not moved twice.
+    source = {out: expr if isinstance(expr, str) else f"_in_{out}" for out, (_, expr) in aggs.items()}
     for out, (_, expr) in aggs.items():
-        d = d.withColumn(f"_in_{out}", F.col(expr) if isinstance(expr, str) else expr)
+        if not isinstance(expr, str):
+            d = d.withColumn(f"_in_{out}", expr)
     for out, (kind, _) in aggs.items():
-        d = d.withColumn(f"_loc_{out}", _AGG[kind](f"_in_{out}").over(inside if kind == "whole" else so_far))
+        d = d.withColumn(f"_loc_{out}", _AGG[kind](source[out]).over(inside if kind == "whole" else so_far))
     if blocks:
-        each = [_AGG[kind](f"_in_{out}").alias(f"_blk_{out}") for out, (kind, _) in aggs.items()]
+        each = [_AGG[kind](source[out]).alias(f"_blk_{out}") for out, (kind, _) in aggs.items()]
         before = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         others = lambda out: F.sum(f"_blk_{out}").over(Window.partitionBy(*by)) - F.col(f"_blk_{out}")
         carry = d.filter(F.col(BLOCK).isNotNull()).groupBy(*by, BLOCK).agg(*each)

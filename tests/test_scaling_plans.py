@@ -33,6 +33,25 @@ def test_left_versions_meet_right_records_by_the_page(spark):
     assert "page" in _plan(joined)
 
 
+def _moves(df) -> int:
+    """How often rows are placed by hash."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def _small_history(spark):
+    rows = [(1, "R", "d", 5), (2, "L", "a:d", 1), (3, "L", "a:d", 2), (4, "R", "d", 6), (5, "L", "b:d", 3), (6, "R", "d", 7)]
+    found = spark.createDataFrame(rows, "seq long, side string, key string, value int")
+    at = F.timestamp_seconds(F.col("seq")).alias("arrival_time")
+    return found.select("seq", "side", F.lit(0).alias("partition"), F.col("seq").alias("offset"), "key", F.lit("d").alias("fk"), "value", at)
+
+
+def test_records_of_an_ordinary_fk_are_joined_where_they_are(spark):
+    joined = J.fk_join_changelog(_small_history(spark))
+    pairs = sorted((r.seq, r.key, r.left_value, r.right_value) for r in joined.collect())
+    assert pairs == [(2, "a:d", 1, 5), (3, "a:d", 2, 5), (4, "a:d", 2, 6), (5, "b:d", 3, 6), (6, "a:d", 2, 7), (6, "b:d", 3, 7)]
+    assert _moves(joined) <= 2  # all records by fk, and the right ones to be listed
+
+
 def test_lag_moves_no_records(spark):
     at = dt.datetime(2026, 3, 2)
     rows = [(b"k", b"v", "t", 0, o, at, 0) for o in (3, 4, 4, 9)]
