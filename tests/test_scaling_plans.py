@@ -52,6 +52,12 @@ def test_records_of_an_ordinary_fk_are_joined_where_they_are(spark):
     assert _moves(joined) <= 2  # all records by fk, and the right ones to be listed
 
 
+def test_emissions_are_counted_with_one_move(spark):
+    hours = J.emissions_per_hour(_small_history(spark))
+    assert sorted((r.trigger_side, r.records, r.emitted) for r in hours.collect()) == [("L", 3, 3), ("R", 2, 3)]
+    assert _moves(hours) <= 2  # the records by fk, and the counts by hour
+
+
 def test_lag_moves_no_records(spark):
     at = dt.datetime(2026, 3, 2)
     rows = [(b"k", b"v", "t", 0, o, at, 0) for o in (3, 4, 4, 9)]
