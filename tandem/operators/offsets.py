@@ -8,11 +8,13 @@ aggregate, computed map-side, so a busy partition costs no single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tandem.operators.scan import neighbour, running_aggregates
-from tandem.session import block_rows
+from tandem.operators.scan import cut_long_keys, neighbour, running_aggregates, with_block
+from tandem.session import block_rows, partition_block_rows
 
 COMMIT_TUPLE = ["group_id", "topic", "partition"]
 CHECKPOINT_TUPLE = ["source_cluster", "group_id", "topic", "partition"]
@@ -57,33 +59,39 @@ def records_below(points: DataFrame, offset: str, records: DataFrame, out: str)
     return counted.filter(F.col("_point").isNotNull()).select("_point.*", out).unionByName(without)
 
 
-def lag_history(commits: DataFrame, arrived: DataFrame) -> DataFrame:
+def lag_history(commits: DataFrame, arrived: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """How far each commit left its group behind, in records and in milliseconds.
 
     arrived: topic, partition, offset and arrival_time, each position once.
     Waiting at a commit are the records from its offset on that had arrived by
     then. Arrival times never fall along a partition, so these are the records
-    that had arrived less those below the offset, and the first of them is found
-    by its number. lag_ms is how long that one had waited, NULL if none did.
+    from the offset on less those that arrived later, and the first of them
+    arrived first. Two scans from the end of the partition, along offsets and
+    along time, give all of it. lag_ms is how long that record had waited, NULL
+    if none did. counted: rows like those of `arrived` that take less work to
+    read, to see how many there are in each stretch of time.
     """
-    rows = block_rows(commits.sparkSession)
-    by = ["topic", "partition"]
-    live = commits.filter(F.col("committed_offset").isNotNull()).dropDuplicates(["log_partition", "log_offset"])
-    live = live.select("log_partition", "log_offset", "group_id", *by, "commit_ts", "committed_offset")
-    skipped = records_below(live, "committed_offset", arrived, "_skipped")
-
-    # The same count along time: a record that arrives at the moment of a commit stands before it.
-    marks = skipped.select(*by, (F.unix_micros("commit_ts") * 2 + 1).alias("_order"), F.struct(*skipped.columns).alias("_commit"))
-    nothing = F.lit(None).cast(marks.schema["_commit"].dataType).alias("_commit")
-    events = marks.unionByName(arrived.select(*by, (F.unix_micros("arrival_time") * 2).alias("_order"), nothing))
-    counted = running_aggregates(events, by, "_order", {"_arrived": ("sum", F.col("_commit").isNull().cast("bigint"))}, rows)
-    behind = counted.filter(F.col("_commit").isNotNull()).select("_commit.*", F.greatest(F.col("_arrived") - F.col("_skipped"), F.lit(0)).alias("lag"))
-
-    numbered = running_aggregates(arrived.select(*by, "offset", "arrival_time"), by, "offset", {"_number": ("sum", F.lit(1).cast("bigint"))}, rows)
-    first = numbered.select(*by, (F.col("_number") - 1).alias("_skipped"), F.col("arrival_time").alias("_since"))
-    waited = F.expr("(unix_micros(commit_ts) - unix_micros(_since)) div 1000")
-    return behind.join(first, [*by, "_skipped"], "left").select(
-        "log_partition", "log_offset", "group_id", *by, "commit_ts", "lag", F.when(F.col("lag") > 0, waited).alias("lag_ms")
+    spark = commits.sparkSession
+    by, commit = ["topic", "partition"], ["log_partition", "log_offset"]
+    live = commits.filter(F.col("committed_offset").isNotNull()).dropDuplicates(commit)
+    none, at, one = F.lit(None).cast("bigint"), F.unix_micros("arrival_time"), F.col("log_offset").isNull().cast("bigint")
+
+    def scanned(mark: Column, place: Column, since: Column, aggs: dict, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The aggregates over all records that lie before each commit's `mark` in the order of `place`."""
+        records = arrived.select(*by, place.alias("_order"), since.alias("_at"), F.lit(None).cast("int").alias("log_partition"), none.alias("log_offset"))
+        rows = records.unionByName(live.select(*by, mark.alias("_order"), none.alias("_at"), *commit))
+        found = running_aggregates(cut(rows), by, "_order", aggs, block_rows(spark))
+        return found.filter(F.col("log_offset").isNotNull()).select(*commit, *aggs)
+
+    by_offset = lambda rows: with_block(rows, "_order", 2 * partition_block_rows(spark))
+    sizes = (arrived if counted is None else counted).select(*by, (at * -2).alias("_order"))
+    by_time = lambda rows: cut_long_keys(rows, by, "_order", block_rows(spark), sizes)
+    from_offset = scanned(F.col("committed_offset") * -2, F.col("offset") * -2 - 1, -at, {"_from": ("sum", one), "_since": ("max", "_at")}, by_offset)
+    later = scanned(F.unix_micros("commit_ts") * -2 - 1, at * -2, none, {"_later": ("sum", one)}, by_time)
+    lag = F.greatest(F.col("_from") - F.col("_later"), F.lit(0))
+    waited = F.expr("(unix_micros(commit_ts) + _since) div 1000")
+    return live.join(from_offset, commit).join(later, commit).select(
+        *commit, "group_id", *by, "commit_ts", lag.alias("lag"), F.when(lag > 0, waited).alias("lag_ms")
     )
 
 

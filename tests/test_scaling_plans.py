@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tandem.operators import fkjoin as J
 from tandem.operators import records as R
+from tandem.operators.history import arrived_records
 from tandem.operators.offsets import consumer_lag
 
 
@@ -58,6 +59,15 @@ def test_emissions_are_counted_with_one_move(spark):
     assert _moves(hours) <= 2  # the records by fk, and the counts by hour
 
 
+def test_arrival_times_take_one_move_of_the_records(spark):
+    at = lambda s: dt.datetime(2026, 3, 2, 0, 0, s)
+    rows = [(b"k", b"v", "t", 0, o, at(s), 0) for o, s in ((1, 5), (2, 3), (2, 3), (70, 4), (200, 9), (201, 1))]
+    records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    arrived = arrived_records(records)
+    assert sorted((r.offset, r.arrival_time.second) for r in arrived.collect()) == [(1, 5), (2, 5), (70, 5), (200, 9), (201, 9)]
+    assert _plan(arrived).count("lag(") <= 2  # copies are looked for once, in each of the two plans
+
+
 def test_lag_moves_no_records(spark):
     at = dt.datetime(2026, 3, 2)
     rows = [(b"k", b"v", "t", 0, o, at, 0) for o in (3, 4, 4, 9)]
