@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tandem.operators import fkjoin as J
 from tandem.operators import records as R
+from tandem.operators.failover import exact_offsets
 from tandem.operators.history import arrived_records
 from tandem.operators.offsets import consumer_lag
 
@@ -94,3 +95,15 @@ def test_updates_of_one_fk_are_spread(spark):
     found = J.never_joined_updates(updates)
     assert sorted(found.collect()) == [("d", 5, 4, 9000), ("e", 1, 1, None)]
     assert "_salt" in _plan(found)
+
+
+def test_records_are_compared_once_for_exact_offsets(spark):
+    """Record 5 is unread and its copy is at 2 on the mirror; the copy of record 1, which was read, is at 0."""
+    at = dt.datetime(2026, 3, 2)
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    records = spark.createDataFrame([(b"k", b"1", "t", 0, 1, at, 0), (b"k", b"5", "t", 0, 5, at, 0)], schema)
+    mirror = spark.createDataFrame([(b"k", b"1", "m.t", 0, 0, at, 0), (b"k", b"5", "m.t", 0, 2, at, 0)], schema)
+    positions = spark.createDataFrame([("g", "t", 0, 4), ("h", "t", 0, 9)], "group_id string, topic string, partition int, committed_offset long")
+    found = exact_offsets(positions, records, mirror, "m")
+    assert sorted((r.group_id, r.resume_offset) for r in found.collect()) == [("g", 2), ("h", 3)]
+    assert "_there" not in _plan(found)  # neither step of the scan compares records again
